@@ -11,13 +11,36 @@ system named by the session configuration.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questline.config import DEFAULT
+from questline.operators import dimensions as dims
+from questline.operators import event_audits as audits
+from questline.operators import events as ev
 from questline.operators import records as rec
+from questline.operators import sessions as ss
 from questline.plans import reports
 from questline.sources import tables
 
 
+# Event columns each family of event jobs carries past the de-duplication.
+KILL_COLUMNS = ("subevent", "source_guid", "dest_guid", "player_guid", "target_guid", "target_class")
+RECORD_COLUMNS = (
+    "message",
+    "subevent",
+    "source_name",
+    "source_guid",
+    "dest_guid",
+    "player_guid",
+    "spell_name",
+    "unit",
+    "spell_id",
+    "target_guid",
+    "target_class",
+    "is_falling",
+)
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.current_records(tables.read_records(spark, tables_dir))
 
@@ -128,3 +151,155 @@ def report_by_name(spark: SparkSession, tables_dir: str, name: str = "zones") ->
     return reports.report_by_name(
         name, _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), DEFAULT
     )
+
+
+# The event log.
+
+
+def _sessionized(spark: SparkSession, tables_dir: str, kinds, columns):
+    return ev.sessionized_events(tables.read_events(spark, tables_dir), kinds, columns)
+
+
+def scan_subscribed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.scan_event_log(spark, tables_dir).select("event_id", "character", "ts", "seq", "event")
+
+
+def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = tables.read_events(spark, tables_dir)
+    return ev.dedupe_events(events, ["event_id", "character", "ts", "seq", "event", "received_at"])
+
+
+def sessionize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, None, ())
+    return sess.select("event_id", "character", "session_start", "ts", "seq", "event")
+
+
+def own_events_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["event_id", "character", "event", "subevent", "source_name", "source_guid", "player_guid", "unit"]
+    src = tables.read_events(spark, tables_dir).filter(F.col("event").isin(ev.COMBAT, ev.SPELLCAST))
+    return ev.own_events(ev.dedupe_events(src.select(*cols, "received_at"), cols)).select(
+        "event_id", "character", "event", "subevent"
+    )
+
+
+def resolve_spell_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["event_id", "character", "ts", "event", "unit", "spell_id"]
+    src = tables.read_events(spark, tables_dir).filter(F.col("event") == ev.SPELLCAST)
+    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
+    named = ev.resolve_spell_names(ev.dedupe_events(src.select(*cols, "received_at"), cols), spells)
+    return named.select("event_id", "character", "ts", "spell_id", "spell_name")
+
+
+def kill_target_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET], KILL_COLUMNS)
+    return ss.kill_target_asof(sess).select(
+        "event_id", "character", "session_start", "target_guid", "target_class", "is_elite"
+    )
+
+
+def session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = ev.events_for(tables.read_events(spark, tables_dir), [], ())
+    return ss.session_bounds(ev.closed_sessions(events))
+
+
+def session_progress_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.LEVEL_UP, ev.QUEST], ())
+    return ss.session_progress_counts(sess).drop("session_id")
+
+
+def session_kill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET], KILL_COLUMNS)
+    return ss.session_kill_counts(sess, sessions).drop("session_id")
+
+
+def loot_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["event_id", "character", "event", "message"]
+    src = tables.read_events(spark, tables_dir).filter(F.col("event") == ev.LOOT)
+    parsed = ev.parse_loot(ev.dedupe_events(src.select(*cols, "received_at"), cols))
+    return parsed.select("event_id", "character", "item_name", "quantity", "is_loot", "is_craft", "keyword_hits")
+
+
+def session_loot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.LOOT], ["message"])
+    return ss.session_loot_counts(sess).drop("session_id")
+
+
+def combat_spell_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.COMBAT], ["subevent", "source_name", "spell_name"])
+    return ss.combat_spell_map(sess).drop("session_id")
+
+
+def profession_spell_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.SPELLCAST], ["unit", "spell_id"])
+    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
+    return ss.profession_spell_map(sess, spells).drop("session_id")
+
+
+def balance_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.MONEY], ())
+    return ss.balance_deltas(sess).drop("session_id")
+
+
+def session_gold_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.MONEY], ())
+    return ss.session_gold_flows(sess, sessions).drop("session_id")
+
+
+def zone_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.ZONE_CHANGE], ())
+    return ss.zone_intervals(sess).drop("session_id")
+
+
+def session_zone_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.ZONE_CHANGE], ())
+    return ss.session_zone_maps(sess).drop("session_id")
+
+
+def throttle_fall_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.FALL], ["is_falling"])
+    return ss.throttle_fall_samples(sess, sessions).select(
+        "event_id", "character", "session_start", "ts", "is_falling"
+    )
+
+
+def session_jump_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.FALL], ["is_falling"])
+    kept = ss.throttle_fall_samples(sess, sessions)
+    return ss.session_jump_counts(kept, sessions).drop("session_id")
+
+
+def build_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, None, RECORD_COLUMNS)
+    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
+    return ss.build_session_records(sess, sessions, spells).drop("session_start")
+
+
+def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = tables.read_events(spark, tables_dir)
+    return ev.late_event_audit(ev.dedupe_events(events, ["event_id", "ts", "received_at"]))
+
+
+def unclosed_session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = ev.events_for(tables.read_events(spark, tables_dir), [], ())
+    return audits.unclosed_session_audit(events, ev.closed_sessions(events))
+
+
+def daily_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET], KILL_COLUMNS)
+    return audits.daily_activity_rollup(ss.session_bounds(sessions), ss.session_kill_counts(sess, sessions))
+
+
+def zone_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.ZONE_CHANGE], ())
+    return audits.zone_transition_counts(sess)
+
+
+def top_looted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["event_id", "character", "event", "message"]
+    src = tables.read_events(spark, tables_dir).filter(F.col("event") == ev.LOOT)
+    return audits.top_looted_items(ev.parse_loot(ev.dedupe_events(src.select(*cols, "received_at"), cols)))
+
+
+def kill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET], KILL_COLUMNS)
+    return audits.kill_leaderboard(ss.session_kill_counts(sess, sessions))
