@@ -19,7 +19,9 @@ from questline.operators import event_audits as audits
 from questline.operators import events as ev
 from questline.operators import records as rec
 from questline.operators import sessions as ss
-from questline.plans import reports
+from questline.plans import export, refresh_run, reports, warehouse
+from questline.plans.storage import new_run_id, output_root
+from questline.sources import session_files as sf
 from questline.sources import tables
 
 
@@ -303,3 +305,128 @@ def top_looted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET], KILL_COLUMNS)
     return audits.kill_leaderboard(ss.session_kill_counts(sess, sessions))
+
+
+# Uploaded session files, the warehouse and the exports.  These jobs write
+# under ``output_root(spark)``, each run in its own folder.
+
+PARSED_RECORD_COLUMNS = (
+    "upload_id",
+    "record_no",
+    "date",
+    "character",
+    "kills",
+    "eliteKills",
+    "goldEarned",
+    "goldSpent",
+    "goldNetChange",
+    "startLevel",
+    "levelsGained",
+    "questsTurnedIn",
+    "itemsLooted",
+    "herbGathering",
+    "alchemyCreations",
+    "sessionDuration",
+    "jumpCount",
+    "spellCombatCount",
+    "spellProfessionCount",
+    "zoneDurations",
+    "zonesVisited",
+)
+
+
+def _root(spark: SparkSession, job: str) -> str:
+    return f"{output_root(spark)}/{job}"
+
+
+def parse_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    uploads = sf.parse_uploads(tables.read_session_files(spark, tables_dir))
+    return sf.parse_session_files(uploads).select(*PARSED_RECORD_COLUMNS)
+
+
+def quarantine_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "quarantine_bad_files")
+    run_id = new_run_id()
+    rejects = sf.quarantine_bad_files(sf.parse_uploads(tables.read_session_files(spark, tables_dir)))
+    rejects.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{root}/rejects")
+    written = spark.read.parquet(f"{root}/rejects").filter(F.col("run_id") == run_id)
+    return written.select("upload_id", "account_name", "file_name", "prefix", "reason")
+
+
+def ingest_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "ingest_session_files")
+    counts, _latest = refresh_run.ingest_uploads(
+        spark,
+        tables.read_session_files(spark, tables_dir),
+        tables.read_zone_catalog(spark, tables_dir),
+        root,
+        new_run_id(),
+    )
+    return counts
+
+
+def backup_staging_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "backup_staging_snapshot")
+    run_id = new_run_id()
+    refresh_run.ingest_uploads(
+        spark,
+        tables.read_session_files(spark, tables_dir),
+        tables.read_zone_catalog(spark, tables_dir),
+        root,
+        run_id,
+    )
+    return warehouse.backup_staging(spark, root, f"{root}/backups/{run_id}")
+
+
+def refresh_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "refresh_production")
+    return warehouse.refresh_production(
+        spark, _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), root, new_run_id()
+    )
+
+
+def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _root(spark, "export_reports_csv")
+    built = reports.report_builders(
+        _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), DEFAULT
+    )
+    return export.export_reports_csv(
+        spark,
+        {name: build() for name, build in built.items()},
+        f"{root}/runs/{new_run_id()}",
+        f"{root}/export_manifest",
+    )
+
+
+def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_run.run_full_refresh(
+        spark,
+        tables.read_session_files(spark, tables_dir),
+        tables.read_zone_catalog(spark, tables_dir),
+        _root(spark, "run_full_refresh"),
+    )
+
+
+def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sess, sessions = _sessionized(spark, tables_dir, None, RECORD_COLUMNS)
+    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
+    built = ss.build_session_records(sess, sessions, spells).drop("session_start")
+    history = warehouse.append_new_sessions(spark, f"{_root(spark, 'append_session_log')}/history", built)
+    return history.select("character", "date", "sessionDuration")
+
+
+def upsert_session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges session records month by month of ingest time, as they would arrive."""
+    root = f"{_root(spark, 'upsert_session_history')}/{new_run_id()}"
+    records = rec.keyed_records(tables.read_records(spark, tables_dir))
+    months = [
+        r["m"]
+        for r in records.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
+    ]
+    history = None
+    for month in months:
+        batch = records.filter(F.date_format("ingested_at", "yyyy-MM") == month)
+        history = warehouse.upsert_history(spark, root, batch)
+    if history is None:
+        history = records
+    return history.select("character", "date", "kills", "sessionDuration", "ingested_at")
