@@ -23,6 +23,8 @@ from questline.plans import export, refresh_run, reports, warehouse
 from questline.plans.storage import new_run_id, output_root
 from questline.sources import session_files as sf
 from questline.sources import tables
+from questline.streaming import file_ingest, live
+from questline.streaming import sources as stream_sources
 
 
 # Event columns each family of event jobs carries past the de-duplication.
@@ -430,3 +432,41 @@ def upsert_session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     if history is None:
         history = records
     return history.select("character", "date", "kills", "sessionDuration", "ingested_at")
+
+
+# Live jobs: each drains the table as a stream (all files present now) and
+# returns what its sink holds afterwards.
+
+
+def _stream_run(spark: SparkSession, job: str) -> str:
+    return f"{_root(spark, job)}/{new_run_id()}"
+
+
+def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_dedupe_events")
+    events = stream_sources.table_stream(spark, tables_dir, "game_events")
+    stream_sources.run_append(live.dedupe_event_stream(events), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final hourly counts appended so far; hours within the lateness of the
+    newest event stay open until later events (or a heartbeat) close them."""
+    run = _stream_run(spark, "stream_hourly_event_counts")
+    events = stream_sources.table_stream(spark, tables_dir, "game_events")
+    stream_sources.run_append(live.hourly_event_counts(events), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_character_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_character_totals")
+    records = stream_sources.table_stream(spark, tables_dir, "session_records")
+    stream_sources.run_update(live.character_totals(records), f"{run}/out", f"{run}/checkpoint")
+    return stream_sources.latest_per_key(spark, f"{run}/out", ["character"])
+
+
+def stream_session_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = _stream_run(spark, "stream_session_files_ingest")
+    files = stream_sources.table_stream(spark, tables_dir, "session_files")
+    file_ingest.run_file_ingest(files, tables.read_zone_catalog(spark, tables_dir), run, f"{run}/checkpoint")
+    return file_ingest.ingest_status(spark, run)

@@ -309,3 +309,17 @@ SELECT month, CAST(rank AS INT) AS rank, character, kills FROM (
     SELECT *, row_number() OVER (PARTITION BY month ORDER BY kills DESC, character) AS rank FROM monthly
 ) WHERE rank <= 5
 """
+
+HOURLY_EVENT_COUNTS = f"""
+WITH {DEDUP_CTE.strip()}
+SELECT date_trunc('hour', ts) AS hour, event, count(*) AS events
+FROM dedup GROUP BY date_trunc('hour', ts), event
+"""
+
+APPENDED_SESSIONS = f"""
+WITH {SESSIONS_CTE.strip()}
+SELECT DISTINCT ON (character, strftime(session_start, '%Y-%m-%d %H:%M:%S'))
+       character, strftime(session_start, '%Y-%m-%d %H:%M:%S') AS date,
+       {whole_seconds('session_start', 'session_end')} AS sessionDuration
+FROM sessions
+"""

@@ -184,3 +184,25 @@ UNION ALL SELECT character, date, ingested_at, 'negative_value' FROM checks WHER
 UNION ALL SELECT character, date, ingested_at, 'elite_over_kills' FROM checks WHERE elite_over_kills
 UNION ALL SELECT character, date, ingested_at, 'zone_time_over_session' FROM checks WHERE zone_time_over_session
 """
+
+CURRENT_RECORD_HISTORY = f"""
+WITH {CURRENT_RECORDS_CTE.strip()}
+SELECT character, date, kills, sessionDuration, ingested_at FROM current
+"""
+
+CHARACTER_TOTALS = f"""
+WITH {CURRENT_RECORDS_CTE.strip()}
+SELECT character, count(*) AS sessions, CAST(sum(sessionDuration) AS BIGINT) AS play_seconds,
+       max(date) AS last_session
+FROM current GROUP BY character
+"""
+
+PRODUCTION_ROW_COUNTS = f"""
+WITH {CURRENT_RECORDS_CTE.strip()}, {DUNGEON_NAMES_CTE.strip()},
+zones AS (SELECT unnest(map_keys(zoneDurations)) AS zone FROM current)
+SELECT 'session_data' AS table_name, count(*) AS row_count FROM current
+UNION ALL SELECT 'session_zones', count(*) FROM zones
+UNION ALL SELECT 'session_dungeons', count(*) FROM zones WHERE zone IN (SELECT dungeon_name FROM dungeon_names)
+UNION ALL SELECT 'session_combat_spells', count(*)
+          FROM (SELECT unnest(map_keys(spellCombatCount)) FROM current)
+"""

@@ -107,3 +107,13 @@ WHERE zone IN (SELECT dungeon_name FROM dungeon_names)
 GROUP BY character, zone
 ORDER BY dungeon_duration_seconds DESC, dungeon_name, character_name
 """
+
+REPORT_ROW_COUNTS = f"""
+WITH s AS ({SESSION_REPORT}), c AS ({COMBAT_SPELL_REPORT}), z AS ({ZONE_REPORT}),
+     d AS ({DUNGEON_REPORT}), t AS ({CHARACTER_TOTALS_REPORT})
+SELECT 'session_data' AS report, count(*) AS row_count FROM s
+UNION ALL SELECT 'combat_spells', count(*) FROM c
+UNION ALL SELECT 'zones', count(*) FROM z
+UNION ALL SELECT 'dungeons', count(*) FROM d
+UNION ALL SELECT 'totals', count(*) FROM t
+"""

@@ -52,7 +52,7 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(norm(v) for v in r) for r in rel.fetchall()]
 
 
-def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
+def diff(spark_df, con, sql: str, limit: int = 25) -> str | None:
     """``None`` when both give the same columns and the same multiset of rows."""
     s_cols = spark_df.columns
     d_cols, d_rows = duck_rows(con, sql)
