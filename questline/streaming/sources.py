@@ -32,7 +32,8 @@ def folder_stream(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Sub-folders named key=value add partition columns; keep the declared ones only.
+    return reader.parquet(folder).select(*schema.fieldNames())
 
 
 def table_stream(
