@@ -10,6 +10,8 @@ system named by the session configuration.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -413,7 +415,11 @@ def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     sess, sessions = _sessionized(spark, tables_dir, None, RECORD_COLUMNS)
     spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
     built = ss.build_session_records(sess, sessions, spells).drop("session_start")
-    history = warehouse.append_new_sessions(spark, f"{_root(spark, 'append_session_log')}/history", built)
+    # One history per source folder: rerunning over the same log adds nothing.
+    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    history = warehouse.append_new_sessions(
+        spark, f"{_root(spark, 'append_session_log')}/{source}/history", built
+    )
     return history.select("character", "date", "sessionDuration")
 
 

@@ -132,21 +132,34 @@ def _numbers_are_json(tokens: Column) -> Column:
     return F.forall(numbers, lambda t: t.rlike(_JSON_NUMBER))
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
+def spread_uploads(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Uploads spread round-robin over ``tasks`` tasks (default: every core of the cluster).
+
+    Parsing is CPU-bound per file, while a table of uploads may sit in a few
+    large row groups; spreading the rows first lets every core parse.
+    """
+    n = tasks or files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, n))
+
+
+def parse_uploads(files: DataFrame, spread: bool = True) -> DataFrame:
     """Every upload with ``status``, ``reason`` and, when parsed, its typed ``records``."""
+    if spread:
+        files = spread_uploads(files)
     toks = files.select("*", _tokens(F.col("body")).alias("_tokens"))
     shaped = toks.select(
         "*",
         F.array_join(F.transform("_tokens", _shape_char), "").alias("_shape"),
     )
-    ok_grammar = _grammar_ok(F.col("_shape")) & _numbers_are_json(F.col("_tokens"))
-    records = F.when(ok_grammar, F.from_json(_json_text(F.col("_tokens")), RECORDS_TYPE))
-    parsed = shaped.select("*", records.alias("records"))
+    checked = shaped.select("*", _grammar_ok(F.col("_shape")).alias("_grammar"))
+    ok = F.col("_grammar") & _numbers_are_json(F.col("_tokens"))
+    records = F.when(ok, F.from_json(_json_text(F.col("_tokens")), RECORDS_TYPE))
+    parsed = checked.select("*", records.alias("records"))
     blank = F.trim(F.regexp_replace(F.col("body"), BOM, "")) == ""
     reason = (
         F.when(blank, F.lit("empty body"))
         .when(~F.col("_shape").startswith("w={"), F.lit("not a saved-session list"))
-        .when(~_grammar_ok(F.col("_shape")), F.lit("truncated or malformed table"))
+        .when(~F.col("_grammar"), F.lit("truncated or malformed table"))
         .when(F.col("records").isNull(), F.lit("values do not fit the record schema"))
     )
     return parsed.select(
