@@ -22,7 +22,7 @@ from questline.operators import events as ev
 from questline.operators import records as rec
 from questline.operators import sessions as ss
 from questline.plans import export, refresh_run, reports, warehouse
-from questline.plans.storage import new_run_id, output_root
+from questline.plans.storage import new_run_id, output_root, persist_table
 from questline.sources import session_files as sf
 from questline.sources import tables
 from questline.streaming import file_ingest, live
@@ -209,8 +209,8 @@ def session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_progress_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sess, _sessions = _sessionized(spark, tables_dir, [ev.LEVEL_UP, ev.QUEST], ())
-    return ss.session_progress_counts(sess).drop("session_id")
+    sess, sessions = _sessionized(spark, tables_dir, [ev.LEVEL_UP, ev.QUEST], ())
+    return ss.session_progress_counts(sess, sessions).drop("session_id")
 
 
 def session_kill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +226,8 @@ def loot_message_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_loot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sess, _sessions = _sessionized(spark, tables_dir, [ev.LOOT], ["message"])
-    return ss.session_loot_counts(sess).drop("session_id")
+    sess, sessions = _sessionized(spark, tables_dir, [ev.LOOT], ["message"])
+    return ss.session_loot_counts(sess, sessions).drop("session_id")
 
 
 def combat_spell_map(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,12 +274,22 @@ def session_jump_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.session_jump_counts(kept, sessions).drop("session_id")
 
 
-def build_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sess, sessions = _sessionized(spark, tables_dir, None, RECORD_COLUMNS)
+def _session_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Full session records; the sessionized events are written once, by event kind,
+    and every metric reads only its kinds and columns from there."""
+    work = f"{_root(spark, job)}/{new_run_id()}"
+    deduped = ev.events_for(tables.read_events(spark, tables_dir), None, RECORD_COLUMNS)
+    deduped = persist_table(deduped, f"{work}/events", ["event"])
+    sessions = persist_table(ev.closed_sessions(deduped), f"{work}/sessions")
+    sess = ev.sessionize(deduped, sessions)
     spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
     return ss.build_session_records(sess, sessions, spells).drop("session_start")
 
 
+def build_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _session_records(spark, tables_dir, "build_session_records")
+
+
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = tables.read_events(spark, tables_dir)
     return ev.late_event_audit(ev.dedupe_events(events, ["event_id", "ts", "received_at"]))
@@ -412,9 +422,7 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sess, sessions = _sessionized(spark, tables_dir, None, RECORD_COLUMNS)
-    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
-    built = ss.build_session_records(sess, sessions, spells).drop("session_start")
+    built = _session_records(spark, tables_dir, "append_session_log")
     # One history per source folder: rerunning over the same log adds nothing.
     source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     history = warehouse.append_new_sessions(

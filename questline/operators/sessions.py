@@ -2,11 +2,10 @@
 
 Inputs are the two frames of :func:`questline.operators.events.sessionized_events`:
 ``sess`` (events inside closed sessions, with ``session_id`` and
-``session_start``) and ``sessions`` (one row per closed session).  Every
-closed session holds at least its login and logout, so a ``groupBy`` over
-``sess`` reaches every session; metrics that start from a subset of event
-kinds are joined back to ``sessions`` so that a session without such events
-still gets its zero.
+``session_start``) and ``sessions`` (one row per closed session).  Each
+metric reads only the event kinds it needs (a filter on ``event`` that
+reaches the scan) and is joined back to ``sessions`` by ``session_id``, so a
+session without such events still gets its zero.
 
 Order-dependent metrics (balance deltas, zone intervals, the held target,
 the falling-state sampler) use windows partitioned by ``session_id``: one
@@ -67,12 +66,14 @@ def session_bounds(sessions: DataFrame) -> DataFrame:
     )
 
 
-def session_progress_counts(sess: DataFrame) -> DataFrame:
+def session_progress_counts(sess: DataFrame, sessions: DataFrame) -> DataFrame:
     """Level-ups (whatever level they carry) and quests turned in, 0 when none."""
-    return sess.groupBy(*GROUP).agg(
+    counts = sess.filter(F.col("event").isin(LEVEL_UP, QUEST)).groupBy("session_id").agg(
         F.count_if(F.col("event") == LEVEL_UP).cast("int").alias("levels_gained"),
         F.count_if(F.col("event") == QUEST).cast("int").alias("quests_turned_in"),
     )
+    zero = F.lit(0).cast("int")
+    return _onto_sessions(sessions, counts, {"levels_gained": zero, "quests_turned_in": zero})
 
 
 def kill_target_asof(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
@@ -110,18 +111,19 @@ def session_kill_counts(sess: DataFrame, sessions: DataFrame, config: TrackerCon
     return _onto_sessions(sessions, kills, {"kills": zero, "elite_kills": zero})
 
 
-def session_loot_counts(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
+def session_loot_counts(sess: DataFrame, sessions: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
     """Items looted, and alchemy items crafted (once per keyword hit), per closed session."""
     msg = F.col("message")
-    is_line = F.col("event") == LOOT
     qty = loot.loot_quantity(msg)
     hits = loot.keyword_hits(loot.loot_item_name(msg), config.craft_keywords)
-    looted = F.when(is_line & loot.is_loot_line(msg, F.col("character")), qty)
-    crafted = F.when(is_line & loot.is_craft_line(msg), qty * hits)
-    return sess.groupBy(*GROUP).agg(
-        F.coalesce(F.sum(looted), F.lit(0)).cast("long").alias("items_looted"),
-        F.coalesce(F.sum(crafted), F.lit(0)).cast("long").alias("alchemy_creations"),
+    looted = F.when(loot.is_loot_line(msg, F.col("character")), qty)
+    crafted = F.when(loot.is_craft_line(msg), qty * hits)
+    sums = sess.filter(F.col("event") == LOOT).groupBy("session_id").agg(
+        F.sum(looted).cast("long").alias("items_looted"),
+        F.sum(crafted).cast("long").alias("alchemy_creations"),
     )
+    zero = F.lit(0).cast("long")
+    return _onto_sessions(sessions, sums, {"items_looted": zero, "alchemy_creations": zero})
 
 
 def combat_spell_map(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
@@ -305,11 +307,12 @@ def build_session_records(
     so every join is on one key and sessions without some kind of event get
     zeros and empty maps.
     """
-    counts = sess.groupBy("session_id").agg(
-        F.count_if(F.col("event") == LEVEL_UP).cast("int").alias("levelsGained"),
-        F.count_if(F.col("event") == QUEST).cast("int").alias("questsTurnedIn"),
+    counts = session_progress_counts(sess, sessions).select(
+        "session_id",
+        F.col("levels_gained").alias("levelsGained"),
+        F.col("quests_turned_in").alias("questsTurnedIn"),
     )
-    loot_counts = session_loot_counts(sess, config).select(
+    loot_counts = session_loot_counts(sess, sessions, config).select(
         "session_id",
         F.col("items_looted").cast("int").alias("itemsLooted"),
         F.col("alchemy_creations").cast("int").alias("alchemyCreations"),

@@ -68,3 +68,20 @@ def write_counted(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return int(seen.get.get("rows", 0) or 0)
+
+
+def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back.
+
+    Used where one intermediate result feeds many branches of a plan: each
+    branch then scans the written table (pruning columns and partitions)
+    instead of recomputing the shared lineage, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
+        df.sparkSession.read.parquet(path).select(*df.columns)
+    )

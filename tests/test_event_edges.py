@@ -83,8 +83,8 @@ def test_redelivered_events_count_once(spark):
     log.add(2, "PLAYER_LOGOUT", money_copper=0)
     copy = dict(log.rows[1], received_at=at(5000))
     log.rows.append(copy)
-    sess, _ = sessionized(spark, log)
-    counts = sessions.session_progress_counts(sess).collect()
+    sess, found = sessionized(spark, log)
+    counts = sessions.session_progress_counts(sess, found).collect()
     assert [(r["levels_gained"], r["quests_turned_in"]) for r in counts] == [(0, 1)]
     deduped = events.dedupe_events(frame(spark, log)).filter(f"event_id = {quest}").collect()
     assert deduped[0]["received_at"] == at(2)
@@ -186,8 +186,8 @@ def test_loot_lines(spark):
     log.add(20, "CHAT_MSG_LOOT", message="You create: ")
     log.add(21, "CHAT_MSG_LOOT")
     log.add(30, "PLAYER_LOGOUT", money_copper=0)
-    sess, _ = sessionized(spark, log)
-    row = sessions.session_loot_counts(sess).collect()[0]
+    sess, found = sessionized(spark, log)
+    row = sessions.session_loot_counts(sess, found).collect()[0]
     assert row["items_looted"] == sum(x[1] for x in LOOT_LINES)
     assert row["alchemy_creations"] == sum(x[2] for x in LOOT_LINES)
     parsed = {r["message"]: r for r in events.parse_loot(frame(spark, log)).collect()}
