@@ -5,7 +5,7 @@ A session opens at a ``PLAYER_LOGIN`` and closes at the first
 character; a session that never closes is never saved.
 
 Scale plan.  Only the login/logout markers (a few percent of the log) are
-ordered per character, to find each session's bounds.  Events are then
+ordered, per character and day, to find each session's bounds.  Events are then
 matched to sessions by an equi-join on ``(character, hour)`` plus a range
 condition, after each session is expanded to the hours it spans.  A
 character that holds a large share of the log is therefore spread over
@@ -84,11 +84,33 @@ def closed_sessions(events: DataFrame) -> DataFrame:
     ``logout_money`` and ``logout_event_id``.
     """
     markers = events.filter(F.col("event").isin(LOGIN, LOGOUT)).select(
-        "event_id", "character", "ts", "seq", "event", "level", "zone", "money_copper"
+        "event_id",
+        "character",
+        "ts",
+        "seq",
+        "event",
+        "level",
+        "zone",
+        "money_copper",
+        F.unix_date(F.to_date("ts")).alias("_day"),
+    )
+    marker = F.struct("event", "ts", "seq", "event_id", "money_copper")
+    # The next marker of each marker, found per (character, day) so that no
+    # task orders a whole character's history; the last marker of a day takes
+    # the first marker of the character's next day with markers, looked up in
+    # a table with one row per (character, day).
+    in_day = Window.partitionBy("character", "_day").orderBy("ts", "seq")
+    ordered = markers.withColumn("_next", F.lead(marker, 1).over(in_day)).withColumn(
+        "_rank", F.row_number().over(in_day)
+    )
+    day_first = ordered.filter(F.col("_rank") == 1).select("character", "_day", marker.alias("_first"))
+    by_day = Window.partitionBy("character").orderBy("_day")
+    carried = day_first.select(
+        F.col("character").alias("_c"), F.col("_day").alias("_d"), F.lead("_first", 1).over(by_day).alias("_carry")
     )
-    by_time = Window.partitionBy("character").orderBy("ts", "seq")
-    nxt = F.lead(F.struct("event", "ts", "seq", "event_id", "money_copper"), 1).over(by_time)
-    paired = markers.withColumn("_next", nxt)
+    paired = ordered.join(
+        carried, (F.col("character") == F.col("_c")) & (F.col("_day") == F.col("_d")), "left"
+    ).withColumn("_next", F.coalesce(F.col("_next"), F.col("_carry")))
     closed = paired.filter((F.col("event") == LOGIN) & (F.col("_next.event") == LOGOUT))
     return closed.select(
         F.col("event_id").alias("session_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from questline.config import DEFAULT, TrackerConfig
 from questline.operators.dimensions import dungeon_names
 from questline.plans import export, reports, warehouse
-from questline.plans.storage import new_run_id, write_counted
+from questline.plans.storage import new_run_id, persist_table, write_counted
 from questline.sources import session_files as sf
 
 RUN_PROCEDURE = "run_full_refresh"
@@ -29,7 +29,7 @@ def ingest_uploads(
     A rejected file is recorded and the run goes on.
     """
     run_root = f"{root}/runs/{run_id}"
-    uploads = sf.parse_uploads(files)
+    uploads = sf.without_bodies(sf.parse_uploads(files))
     write_counted(uploads, f"{run_root}/uploads")
     parsed_uploads = spark.read.parquet(f"{run_root}/uploads")
     sf.quarantine_bad_files(parsed_uploads).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(
@@ -37,7 +37,8 @@ def ingest_uploads(
     )
     write_counted(sf.parse_session_files(parsed_uploads), f"{run_root}/parsed")
     parsed = spark.read.parquet(f"{run_root}/parsed")
-    latest = sf.latest_sessions(parsed)
+    # Staging, the refresh and the reports all start from the latest sessions.
+    latest = persist_table(sf.latest_sessions(parsed), f"{run_root}/latest")
     warehouse.write_staging(warehouse.staging_tables(latest, zone_catalog), root)
     counts = sf.upload_counts(parsed_uploads, dungeon_names(zone_catalog))
     return counts, latest

@@ -184,16 +184,25 @@ def parse_session_files(uploads: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_files(uploads: DataFrame) -> DataFrame:
-    """Rejected uploads with the first 100 characters of the body and the reason."""
+    """Rejected uploads with the first 100 characters of the body and the reason.
+
+    Takes the uploads with their ``body``, or already cut to a ``prefix``.
+    """
+    prefix = F.substring("body", 1, 100) if "body" in uploads.columns else F.col("prefix")
     return uploads.filter(F.col("status") == "rejected").select(
         "upload_id",
         "account_name",
         "file_name",
-        F.substring("body", 1, 100).alias("prefix"),
+        prefix.alias("prefix"),
         "reason",
     )
 
 
+def without_bodies(uploads: DataFrame) -> DataFrame:
+    """Parsed uploads with each body cut to the 100-character prefix a reject report needs."""
+    return uploads.withColumn("prefix", F.substring("body", 1, 100)).drop("body")
+
+
 def upload_counts(uploads: DataFrame, dungeon_names: DataFrame) -> DataFrame:
     """Per upload: status and the rows it gives each staging table (0 when rejected)."""
     per_record = uploads.select(

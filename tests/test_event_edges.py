@@ -284,3 +284,20 @@ def test_full_session_record(spark):
     assert rec["sessionDuration"] == 600
     assert rec["goldEarned"] == pytest.approx(0.05) and rec["goldNetChange"] == pytest.approx(0.05)
     assert rec["kills"] == 0 and rec["jumpCount"] == 0
+
+
+def test_sessions_cross_midnight_and_empty_days(spark):
+    log = Log()
+    day = 86400
+    log.add(day - 60, "PLAYER_LOGIN", level=1, zone="A", money_copper=0)
+    log.add(day + 30, "QUEST_TURNED_IN")
+    log.add(day + 600, "PLAYER_LOGOUT", money_copper=0)
+    log.add(3 * day, "PLAYER_LOGIN", level=1, zone="A", money_copper=0)  # closed two days later
+    log.add(5 * day + 5, "PLAYER_LOGOUT", money_copper=0)
+    log.add(6 * day, "PLAYER_LOGIN", level=1, zone="A", money_copper=0)  # followed by a login
+    log.add(8 * day, "PLAYER_LOGIN", level=1, zone="A", money_copper=0)
+    log.add(8 * day + 1, "PLAYER_LOGOUT", money_copper=0)
+    sess, found = sessionized(spark, log)
+    bounds = sorted((r["session_start"], r["session_duration"]) for r in sessions.session_bounds(found).collect())
+    assert bounds == [(at(day - 60), 660), (at(3 * day), 2 * day + 5), (at(8 * day), 1)]
+    assert sess.count() == 2 + 1 + 2 + 2
