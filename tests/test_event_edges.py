@@ -301,3 +301,51 @@ def test_sessions_cross_midnight_and_empty_days(spark):
     bounds = sorted((r["session_start"], r["session_duration"]) for r in sessions.session_bounds(found).collect())
     assert bounds == [(at(day - 60), 660), (at(3 * day), 2 * day + 5), (at(8 * day), 1)]
     assert sess.count() == 2 + 1 + 2 + 2
+
+
+def test_live_session_records_equal_batch(spark, scratch):
+    import datetime as _dt
+
+    from questline.streaming import session_stream
+    from questline.streaming import sources as stream_sources
+
+    rng = random.Random(5)
+    logs = []
+    for c in range(3):
+        log = Log(f"Char{c}", start_id=1 + 100_000 * c)
+        t = 0.0
+        for _ in range(3):
+            log.add(t, "PLAYER_LOGIN", level=10, zone="A", money_copper=1000)
+            for _ in range(30):
+                t += rng.choice([1.0, 30.0, 400.0])
+                kind = rng.choice(["ZONE_CHANGED_NEW_AREA", "PLAYER_MONEY", "QUEST_TURNED_IN", "FALL_SAMPLE"])
+                extra = {
+                    "ZONE_CHANGED_NEW_AREA": {"zone": rng.choice(["A", "B", ""])},
+                    "PLAYER_MONEY": {"money_copper": rng.randint(0, 5000)},
+                    "QUEST_TURNED_IN": {},
+                    "FALL_SAMPLE": {"is_falling": rng.random() < 0.5},
+                }[kind]
+                log.add(t, kind, **extra)
+            t += 10
+            log.add(t, "PLAYER_LOGOUT", money_copper=rng.randint(0, 5000))
+            t += 3600
+        logs.append(log)
+    later = Log("Late", start_id=900_000)
+    later.add(30 * 86400, "QUEST_TURNED_IN")  # pushes event time past every session
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    events = frame(spark, *logs, later)
+    arrival = events.withColumn("_chunk", F.ntile(3).over(Window.orderBy("received_at", "event_id")))
+    chunks = [arrival.filter(F.col("_chunk") == i).drop("_chunk") for i in (1, 2, 3)]
+    spells = spark.createDataFrame([(7, "Herb Gathering")], "spell_id int, spell_name string")
+    root, ckpt, incoming = f"{scratch}/root", f"{scratch}/ckpt", f"{scratch}/in"
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.parquet(f"{incoming}/part={i}")
+        stream = stream_sources.folder_stream(spark, incoming, GAME_EVENTS)
+        session_stream.run_session_stream(stream, spells, root, ckpt, _dt.timedelta(hours=2))
+    live = session_stream.emitted_sessions(spark, root)
+    sess, found = sessionized(spark, *logs, later)
+    batch = sessions.build_session_records(sess, found, spells).drop("session_start")
+    assert live.count() == 9
+    assert sorted(map(repr, live.select(*batch.columns).collect())) == sorted(map(repr, batch.collect()))

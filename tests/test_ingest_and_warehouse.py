@@ -178,3 +178,31 @@ def test_session_log_appends_only_new_sessions(spark, scratch):
     warehouse.append_new_sessions(spark, root, b)
     after = warehouse.append_new_sessions(spark, root, b)
     assert sorted(r["date"] for r in after.collect()) == ["d1", "d2", "d3"]
+
+
+def test_folder_of_raw_files_reads_whole_texts(spark, scratch, zone_catalog):
+    import pathlib
+
+    folder = pathlib.Path(scratch) / "uploads" / "acct-9"
+    folder.mkdir(parents=True)
+    (folder / "SessionLog.lua").write_text(GOOD, encoding="utf-8")
+    (folder / "SessionLog.lua.bak").write_text("SessionLogDB = {\n}\n", encoding="utf-8")
+    files = sf.read_session_file_folder(spark, str(folder))
+    rows = {r["file_name"]: r for r in files.collect()}
+    assert set(rows) == {"SessionLog.lua", "SessionLog.lua.bak"}
+    assert rows["SessionLog.lua"]["body"] == GOOD and rows["SessionLog.lua"]["account_name"] == "acct-9"
+    status = sorted(r["status"] for r in sf.parse_uploads(files).collect())
+    assert status == ["parsed", "parsed"]
+
+
+def test_declared_tables_start_empty_and_reports_register_by_name(spark, scratch, files, zone_catalog):
+    root = f"{scratch}/declared"
+    warehouse.create_tables(spark, root)
+    assert warehouse.published_run(spark, root) == "initial"
+    assert warehouse.read_production(spark, root, "session_zones").count() == 0
+    current = sf.latest_sessions(sf.parse_session_files(sf.parse_uploads(files)))
+    names = reports.register_reports(spark, current, zone_catalog)
+    assert names == list(reports.REPORT_NAMES)
+    assert spark.sql("SELECT count(*) FROM zones").first()[0] == 2
+    with pytest.raises(KeyError):
+        reports.report_by_name("nope", current, zone_catalog)
