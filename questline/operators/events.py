@@ -45,19 +45,23 @@ SESSION_KEY = ("character", "session_start")
 
 
 def dedupe_events(events: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``event_id``: the values of its earliest-received copy.
+    """One row per ``event_id``: its earliest-received copy.
 
-    ``received_at`` is the earliest among the copies.  ``columns`` limits
-    the carried columns (``event_id`` and ``received_at`` are always kept),
-    so only what a job needs crosses the shuffle.
+    ``received_at`` is therefore the earliest among the copies.  ``columns``
+    limits the carried columns (``event_id`` and ``received_at`` are always
+    kept), so only what a job needs crosses the shuffle.  The ``= 1`` filter
+    on the row number lets Spark keep one row per id in each task before the
+    shuffle, so an id repeated many times costs one row per task.
     """
     cols = list(columns) if columns is not None else list(events.columns)
     others = [c for c in cols if c not in ("event_id", "received_at")]
-    first = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*others), F.col("received_at")).alias("_e"),
-        F.min("received_at").alias("received_at"),
+    first = Window.partitionBy("event_id").orderBy("received_at")
+    return (
+        events.select("event_id", *others, "received_at")
+        .withColumn("_copy", F.row_number().over(first))
+        .filter(F.col("_copy") == 1)
+        .drop("_copy")
     )
-    return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in others], "received_at")
 
 
 def events_for(
