@@ -41,7 +41,6 @@ PARTY_KILL = "PARTY_KILL"
 
 CORE_COLUMNS = ("event_id", "character", "ts", "seq", "event")
 MARKER_COLUMNS = ("level", "zone", "money_copper")
-SESSION_KEY = ("character", "session_start")
 
 
 def dedupe_events(events: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

@@ -23,21 +23,6 @@ from questline.operators.dimensions import dungeon_names, not_in
 
 KEY = ("character", "date")
 MAP_FIELDS = ("spellCombatCount", "spellProfessionCount", "zoneDurations", "zonesVisited")
-SCALAR_FIELDS = (
-    "kills",
-    "eliteKills",
-    "goldEarned",
-    "goldSpent",
-    "goldNetChange",
-    "startLevel",
-    "levelsGained",
-    "questsTurnedIn",
-    "itemsLooted",
-    "herbGathering",
-    "alchemyCreations",
-    "sessionDuration",
-    "jumpCount",
-)
 
 
 def keyed_records(records: DataFrame) -> DataFrame:

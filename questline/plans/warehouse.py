@@ -205,57 +205,64 @@ def refresh_production(
     return spark.createDataFrame([(name, counts[name]) for name in REPORTED_TABLES], schema)
 
 
-# Session history kept by (character, date).
+# Session history kept by (character, date), stored by month of the login
+# text.  Each merge rewrites only the months its batch touches, as a new
+# version of those months; a manifest row per (month, version) commits them.
 
 HISTORY_KEY = ("character", "date")
+_MONTH = "_month"
 
 
-def _versions_path(root: str) -> str:
-    return f"{root}/versions"
+def _manifest_path(root: str) -> str:
+    return f"{root}/manifest"
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of a history table, or ``None`` if absent."""
-    versions = read_parquet_if_exists(spark, _versions_path(root))
-    if versions is None:
-        return None
-    latest = versions.agg(F.max("version").alias("v")).first()["v"]
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{root}/v={latest}")
+def _month_of(date: str = "date"):
+    return F.coalesce(F.substring(F.col(date), 1, 7), F.lit("unknown"))
 
 
-def _commit_version(spark: SparkSession, root: str, df: DataFrame, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
-    marker = spark.createDataFrame([(version, dt.datetime.now())], "version long, committed_at timestamp")
-    marker.write.mode("append").parquet(_versions_path(root))
+def _latest_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    manifest = read_parquet_if_exists(spark, _manifest_path(root))
+    if manifest is None:
+        return {}
+    rows = manifest.groupBy("month").agg(F.max("version").alias("version")).collect()
+    return {r["month"]: int(r["version"]) for r in rows}
 
 
-def _current_version(spark: SparkSession, root: str) -> int:
-    versions = read_parquet_if_exists(spark, _versions_path(root))
-    if versions is None:
-        return 0
-    return int(versions.agg(F.max("version")).first()[0] or 0)
+def read_history(spark: SparkSession, root: str) -> DataFrame | None:
+    """The committed history (latest version of every month), or ``None`` if absent."""
+    latest = _latest_versions(spark, root)
+    if not latest:
+        return None
+    paths = [f"{root}/v={v}/{_MONTH}={m}" for m, v in sorted(latest.items())]
+    return spark.read.option("basePath", root).parquet(*paths).drop("v", _MONTH)
 
 
 def upsert_history(spark: SparkSession, root: str, batch: DataFrame, order_column: str = "ingested_at") -> DataFrame:
     """Merge a batch of records into the history by ``(character, date)``.
 
     A new key is inserted; an existing one is replaced only by a row with a
-    later ``order_column``; nothing is deleted.  The merged history is written
-    as a new version and committed by appending a version marker, so a crash
-    mid-write leaves the previous version readable and a rerun of the same
-    batch gives the same history.
+    later ``order_column``; nothing is deleted.  Only the months present in
+    the batch are read and rewritten, under a new version, and the manifest
+    rows that point readers at them are appended last: a crash mid-write
+    leaves the previous versions in force, and merging the same batch again
+    gives the same history.
     """
-    history = read_history(spark, root)
-    incoming = rec.current_records(batch, order_column)
-    if history is None:
-        merged = incoming
-    else:
-        merged = rec.current_records(history.unionByName(incoming), order_column)
-    version = _current_version(spark, root) + 1
-    _commit_version(spark, root, merged, version)
-    return spark.read.parquet(f"{root}/v={version}")
+    incoming = rec.current_records(batch, order_column).withColumn(_MONTH, _month_of())
+    months = [r[_MONTH] for r in incoming.select(_MONTH).distinct().collect()]
+    latest = _latest_versions(spark, root)
+    version = max(latest.values(), default=0) + 1
+    touched = [f"{root}/v={latest[m]}/{_MONTH}={m}" for m in months if m in latest]
+    merged = incoming
+    if touched:
+        before = spark.read.option("basePath", root).parquet(*touched).drop("v")
+        merged = rec.current_records(before.unionByName(incoming, allowMissingColumns=True), order_column)
+        merged = merged.withColumn(_MONTH, _month_of())
+    merged.write.mode("overwrite").partitionBy(_MONTH).parquet(f"{root}/v={version}")
+    now = dt.datetime.now()
+    commit = spark.createDataFrame([(m, version, now) for m in months], "month string, version long, committed_at timestamp")
+    commit.write.mode("append").parquet(_manifest_path(root))
+    return read_history(spark, root)
 
 
 def append_new_sessions(spark: SparkSession, root: str, sessions: DataFrame) -> DataFrame:

@@ -38,11 +38,6 @@ _JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?$"
 
 RECORDS_TYPE = T.ArrayType(SESSION_RECORD)
 
-PARSED_COLUMNS = ("upload_id", "record_no") + tuple(
-    name for name, _ in SESSION_RECORD_FIELDS
-)
-
-
 def read_session_file_folder(spark: SparkSession, path: str, account_name: str | None = None) -> DataFrame:
     """Raw files under ``path``, one row per file with its whole text and path.
 
