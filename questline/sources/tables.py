@@ -53,10 +53,10 @@ def scan_event_log(
     kinds = tuple(kinds or DEFAULT.subscribed_events)
     schema = TABLE_SCHEMAS["game_events"]
     if streaming:
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", "game_events.parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(table_path(root, "game_events"))
+        df = reader.parquet(root).select(*schema.fieldNames())
     else:
         df = spark.read.schema(schema).parquet(table_path(root, "game_events"))
     return df.filter(F.col("event").isin(list(kinds)))

@@ -70,3 +70,12 @@ def test_file_ingest_runs_each_upload_once(spark, sf001, scratch):
     status = file_ingest.ingest_status(spark, root)
     assert status.count() == files.count()
     assert status.select("upload_id").distinct().count() == files.count()
+
+
+def test_event_scan_is_the_same_in_batch_and_stream(spark, sf001, scratch):
+    batch = tables.scan_event_log(spark, sf001)
+    stream = tables.scan_event_log(spark, sf001, streaming=True)
+    stream_sources.run_append(stream.select(*batch.columns), f"{scratch}/out", f"{scratch}/ckpt")
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch).count() == 0
