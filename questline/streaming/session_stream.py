@@ -10,6 +10,11 @@ operators over the landed events of just the days those sessions span.
 Every write of a batch goes under ``batch_id=<id>`` and sessions already
 emitted are skipped by id, so a replayed batch after a restart changes
 nothing.  A session that never logs out is never emitted.
+
+Each batch reads only the days within ``lookback`` of the event-time
+horizon (markers and emitted ids are partitioned by day), so its work does
+not grow with the history; a session longer than ``lookback`` minus
+``lateness`` is treated as never closed.
 """
 
 from __future__ import annotations
@@ -43,7 +48,13 @@ EVENT_COLUMNS = (
 )
 
 
-def session_batch(spells: DataFrame, root: str, lateness: dt.timedelta, config: TrackerConfig = DEFAULT):
+def session_batch(
+    spells: DataFrame,
+    root: str,
+    lateness: dt.timedelta,
+    lookback: dt.timedelta = dt.timedelta(days=7),
+    config: TrackerConfig = DEFAULT,
+):
     """The ``foreachBatch`` function of :func:`run_session_stream`."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -57,24 +68,29 @@ def session_batch(spells: DataFrame, root: str, lateness: dt.timedelta, config:
         horizon = spark.read.parquet(f"{root}/progress").agg(F.max("ts")).first()[0]
         if horizon is None:
             return
+        first_day = (horizon - lateness - lookback).date()
         horizon = F.lit((horizon - lateness).isoformat(sep=" ")).cast("timestamp_ntz")
         events = spark.read.parquet(f"{root}/events")
+        recent = events.filter(F.col("_day") >= F.lit(first_day))
         markers = ev.dedupe_events(
-            events.filter(F.col("event").isin(ev.LOGIN, ev.LOGOUT)).select(*EVENT_COLUMNS),
+            recent.filter(F.col("event").isin(ev.LOGIN, ev.LOGOUT)).select(*EVENT_COLUMNS),
             [*ev.CORE_COLUMNS, *ev.MARKER_COLUMNS, "received_at"],
         )
         closed = ev.closed_sessions(markers).filter(F.col("session_end") <= horizon)
         emitted = read_parquet_if_exists(spark, f"{root}/emitted")
         if emitted is not None:
-            closed = closed.join(emitted.select("session_id"), "session_id", "left_anti")
+            done = emitted.filter(F.col("_start_day") >= F.lit(first_day)).select("session_id")
+            closed = closed.join(done, "session_id", "left_anti")
         span = closed.agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi")).first()
         if span["lo"] is None:
             return
         window = events.filter(F.col("_day").between(F.lit(span["lo"].date()), F.lit(span["hi"].date())))
         deduped = ev.dedupe_events(window.select(*EVENT_COLUMNS))
         records = ss.build_session_records(ev.sessionize(deduped, closed), closed, spells, config)
-        keyed = records.join(closed.select("session_id", "character", "session_start"), ["character", "session_start"])
-        keyed.write.mode("overwrite").parquet(f"{root}/emitted/{part}")
+        keyed = records.join(
+            closed.select("session_id", "character", "session_start"), ["character", "session_start"]
+        ).withColumn("_start_day", F.to_date("session_start"))
+        keyed.write.mode("overwrite").partitionBy("_start_day").parquet(f"{root}/emitted/{part}")
 
     return run
 
@@ -85,11 +101,13 @@ def run_session_stream(
     root: str,
     checkpoint: str,
     lateness: dt.timedelta = dt.timedelta(hours=6),
+    lookback: dt.timedelta = dt.timedelta(days=7),
     config: TrackerConfig = DEFAULT,
     once: bool = True,
 ) -> None:
     """Start (and with ``once``, drain) the live session builder over an event stream."""
-    writer = events.writeStream.foreachBatch(session_batch(spells, root, lateness, config)).option(
+    batch_fn = session_batch(spells, root, lateness, lookback, config)
+    writer = events.writeStream.foreachBatch(batch_fn).option(
         "checkpointLocation", checkpoint
     )
     query = (writer.trigger(availableNow=True) if once else writer).start()
@@ -102,4 +120,4 @@ def emitted_sessions(spark: SparkSession, root: str) -> DataFrame:
     stored = read_parquet_if_exists(spark, f"{root}/emitted")
     if stored is None:
         raise FileNotFoundError(f"no sessions emitted under {root}")
-    return stored.drop("batch_id", "session_id", "session_start")
+    return stored.drop("batch_id", "session_id", "session_start", "_start_day")

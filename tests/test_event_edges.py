@@ -331,7 +331,7 @@ def test_live_session_records_equal_batch(spark, scratch):
             t += 3600
         logs.append(log)
     later = Log("Late", start_id=900_000)
-    later.add(30 * 86400, "QUEST_TURNED_IN")  # pushes event time past every session
+    later.add(2 * 86400, "QUEST_TURNED_IN")  # pushes event time past every session
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
