@@ -7,7 +7,7 @@ explodes of the record maps, so none of them shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questline.config import DEFAULT, HERB_GATHERING, SHADOW_BOLT, SUMMON_MARK, TrackerConfig
@@ -34,15 +34,17 @@ def current_records(records: DataFrame, order_column: str = "ingested_at") -> Da
     """One record per ``(character, date)``: the one with the latest ``order_column``.
 
     Equal copies collapse; between different rows with the same latest time
-    any one is kept.  ``max_by`` aggregates partially before the shuffle, so a
-    key repeated many times costs one buffer per task, not one row each.
+    any one is kept.  The ``= 1`` filter on the row number lets Spark keep
+    one row per key in each task before the shuffle, so a key repeated many
+    times costs one row per task, not one row per copy.
     """
-    keyed = keyed_records(records)
-    others = [c for c in keyed.columns if c not in KEY]
-    latest = keyed.groupBy(*KEY).agg(
-        F.max_by(F.struct(*others), F.col(order_column)).alias("_r")
+    latest = Window.partitionBy(*KEY).orderBy(F.col(order_column).desc_nulls_last())
+    return (
+        keyed_records(records)
+        .withColumn("_version", F.row_number().over(latest))
+        .filter(F.col("_version") == 1)
+        .drop("_version")
     )
-    return latest.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
 def dedupe_session_records(records: DataFrame) -> DataFrame:
