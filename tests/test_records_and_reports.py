@@ -17,7 +17,7 @@ from questline.plans import reports
 from questline.schemas import SESSION_RECORDS, ZONE_CATALOG
 
 SAMPLE = {
-    "character": "Dagwood",
+    "character": "Corwen",
     "date": "2025-11-16 14:31:18",
     "kills": 112,
     "eliteKills": 0,
@@ -102,7 +102,7 @@ def test_sample_through_all_reports(spark):
 
 def test_named_character_reports_drop_the_character_column(spark):
     current = rec.current_records(records(spark, SAMPLE, dict(SAMPLE, character="Other")))
-    one = reports.zone_report(current, catalog(spark), TrackerConfig(character="Dagwood"))
+    one = reports.zone_report(current, catalog(spark), TrackerConfig(character="Corwen"))
     assert one.columns == ["zone_name", "zone_duration_seconds", "zone_duration_text"]
     assert one.count() == 7
 
@@ -161,7 +161,7 @@ def test_spell_totals_null_without_spells(spark):
 def test_same_login_second_stays_apart(spark):
     rows = [dict(SAMPLE), dict(SAMPLE, character="Twin", spellCombatCount={"Shadow Bolt": 1})]
     totals = {r["character"]: r["shadow_bolts"] for r in rec.session_spell_totals(rec.current_records(records(spark, *rows))).collect()}
-    assert totals == {"Dagwood": 140, "Twin": 1}
+    assert totals == {"Corwen": 140, "Twin": 1}
 
 
 def test_current_record_is_the_latest_revision(spark):
