@@ -323,3 +323,44 @@ SELECT DISTINCT ON (character, strftime(session_start, '%Y-%m-%d %H:%M:%S'))
        {whole_seconds('session_start', 'session_end')} AS sessionDuration
 FROM sessions
 """
+
+# The sampler walks each session's samples in order, carrying the last kept
+# time: a sample is kept when it is more than 0.1 s (100,000 us) after it.
+_THROTTLE_CTE = f"""
+{SESSIONS_CTE.strip()},
+samples AS (
+    SELECT session_id, character, session_start, event_id, ts, is_falling, epoch_us(ts) AS us,
+           row_number() OVER (PARTITION BY session_id ORDER BY ts, seq) AS n
+    FROM sess WHERE event = 'FALL_SAMPLE'
+),
+walk(session_id, n, last_us, kept) AS (
+    SELECT session_id, 0, epoch_us(session_start), false FROM sessions
+    UNION ALL
+    SELECT w.session_id, x.n,
+           CASE WHEN x.us - w.last_us > 100000 THEN x.us ELSE w.last_us END,
+           x.us - w.last_us > 100000
+    FROM walk w JOIN samples x ON x.session_id = w.session_id AND x.n = w.n + 1
+),
+kept AS (
+    SELECT x.* FROM walk w JOIN samples x ON x.session_id = w.session_id AND x.n = w.n
+    WHERE w.kept
+)"""
+
+THROTTLE_FALL_SAMPLES = f"""
+WITH RECURSIVE {_THROTTLE_CTE.strip()}
+SELECT event_id, character, session_start, ts, is_falling FROM kept
+"""
+
+SESSION_JUMP_COUNTS = f"""
+WITH RECURSIVE {_THROTTLE_CTE.strip()},
+edges AS (
+    SELECT session_id,
+           coalesce(is_falling, false)
+             AND NOT coalesce(lag(coalesce(is_falling, false)) OVER (PARTITION BY session_id ORDER BY n), false)
+             AS jump
+    FROM kept
+)
+SELECT s.character, s.session_start, CAST(count(*) FILTER (WHERE e.jump) AS BIGINT) AS jump_count
+FROM sessions s LEFT JOIN edges e ON s.session_id = e.session_id
+GROUP BY s.session_id, s.character, s.session_start
+"""
