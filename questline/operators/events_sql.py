@@ -80,8 +80,7 @@ FROM dedup d JOIN spell_catalog c ON d.spell_id = c.spell_id
 WHERE d.event = 'UNIT_SPELLCAST_SUCCEEDED' AND d.unit = 'player' AND c.spell_name IN ('Herb Gathering')
 """
 
-_KILLS_CTE = f"""
-{SESSIONS_CTE.strip()},
+_KILL_PARTS = f"""
 held AS (
     SELECT *, last_value(CASE WHEN event = 'TARGET_CHANGED'
                               THEN struct_pack(g := target_guid, c := target_class) END IGNORE NULLS)
@@ -101,6 +100,7 @@ kill_counts AS (
     FROM sessions s LEFT JOIN kills k ON s.session_id = k.session_id
     GROUP BY s.session_id, s.character, s.session_start
 )"""
+_KILLS_CTE = f"{SESSIONS_CTE.strip()},\n{_KILL_PARTS.strip()}"
 
 KILL_TARGET_ASOF = f"""
 WITH {_KILLS_CTE.strip()}
@@ -191,8 +191,7 @@ SELECT character, session_start, spell_name, cast_count,
 FROM per_spell
 """
 
-_DELTAS_CTE = f"""
-{SESSIONS_CTE.strip()},
+_DELTA_PARTS = """
 chain AS (
     SELECT event_id, session_id, character, session_start, event,
            money_copper - lag(money_copper) OVER (PARTITION BY session_id ORDER BY ts, seq) AS delta_copper
@@ -200,6 +199,7 @@ chain AS (
     WHERE event = 'PLAYER_LOGIN' OR (event = 'PLAYER_MONEY' AND money_copper IS NOT NULL)
 ),
 deltas AS (SELECT * FROM chain WHERE event = 'PLAYER_MONEY')"""
+_DELTAS_CTE = f"{SESSIONS_CTE.strip()},\n{_DELTA_PARTS.strip()}"
 
 BALANCE_DELTAS = f"""
 WITH {_DELTAS_CTE.strip()}
@@ -221,8 +221,7 @@ SELECT s.character, s.session_start,
 FROM sessions s LEFT JOIN per p ON s.session_id = p.session_id
 """
 
-_INTERVALS_CTE = f"""
-{SESSIONS_CTE.strip()},
+_INTERVAL_PARTS = f"""
 steps AS (
     SELECT event_id, session_id, character, session_start, event, zone, ts,
            lead(event) OVER w AS n_event, lead(ts) OVER w AS n_ts
@@ -237,6 +236,7 @@ intervals AS (
       AND CASE WHEN n_event = 'PLAYER_LOGOUT' THEN zone IS NOT NULL
                ELSE zone IS NOT NULL AND zone <> '' END
 )"""
+_INTERVALS_CTE = f"{SESSIONS_CTE.strip()},\n{_INTERVAL_PARTS.strip()}"
 
 ZONE_INTERVALS = f"""
 WITH {_INTERVALS_CTE.strip()}
@@ -326,8 +326,7 @@ FROM sessions
 
 # The sampler walks each session's samples in order, carrying the last kept
 # time: a sample is kept when it is more than 0.1 s (100,000 us) after it.
-_THROTTLE_CTE = f"""
-{SESSIONS_CTE.strip()},
+_THROTTLE_PARTS = """
 samples AS (
     SELECT session_id, character, session_start, event_id, ts, is_falling, epoch_us(ts) AS us,
            row_number() OVER (PARTITION BY session_id ORDER BY ts, seq) AS n
@@ -345,6 +344,7 @@ kept AS (
     SELECT x.* FROM walk w JOIN samples x ON x.session_id = w.session_id AND x.n = w.n
     WHERE w.kept
 )"""
+_THROTTLE_CTE = f"{SESSIONS_CTE.strip()},\n{_THROTTLE_PARTS.strip()}"
 
 THROTTLE_FALL_SAMPLES = f"""
 WITH RECURSIVE {_THROTTLE_CTE.strip()}
@@ -364,3 +364,92 @@ SELECT s.character, s.session_start, CAST(count(*) FILTER (WHERE e.jump) AS BIGI
 FROM sessions s LEFT JOIN edges e ON s.session_id = e.session_id
 GROUP BY s.session_id, s.character, s.session_start
 """
+
+# The full saved record of every closed session, from the same parts.
+SESSION_RECORDS = f"""
+WITH RECURSIVE {SESSIONS_CTE.strip()},
+{_KILL_PARTS.strip()},
+{_DELTA_PARTS.strip()},
+{_INTERVAL_PARTS.strip()},
+{_THROTTLE_PARTS.strip()},
+parsed AS ({_LOOT_PARSE.format(source='sess')}),
+progress AS (
+    SELECT session_id,
+           CAST(count(*) FILTER (WHERE event = 'PLAYER_LEVEL_UP') AS INT) AS levels,
+           CAST(count(*) FILTER (WHERE event = 'QUEST_TURNED_IN') AS INT) AS quests
+    FROM sess GROUP BY session_id
+),
+loot AS (
+    SELECT session_id,
+           CAST(coalesce(sum(quantity) FILTER (WHERE is_loot), 0) AS INT) AS looted,
+           CAST(coalesce(sum(quantity * keyword_hits) FILTER (WHERE is_craft), 0) AS INT) AS crafted
+    FROM parsed GROUP BY session_id
+),
+gold AS (
+    SELECT session_id,
+           sum(CASE WHEN delta_copper > 0 THEN delta_copper ELSE 0 END) AS earned,
+           sum(CASE WHEN delta_copper < 0 THEN -delta_copper ELSE 0 END) AS spent
+    FROM deltas GROUP BY session_id
+),
+combat AS (
+    SELECT session_id, map_from_entries(list(struct_pack(k := spell_name, v := n))) AS m
+    FROM (SELECT session_id, spell_name, CAST(count(*) AS INT) AS n FROM sess
+          WHERE {OWN_CAST} AND spell_name IN {COMBAT_SPELL_LIST} GROUP BY ALL)
+    GROUP BY session_id
+),
+profession AS (
+    SELECT session_id, map_from_entries(list(struct_pack(k := spell_name, v := n))) AS m,
+           CAST(sum(n) AS INT) AS total
+    FROM (SELECT s.session_id, c.spell_name, CAST(count(*) AS INT) AS n
+          FROM sess s JOIN spell_catalog c ON s.spell_id = c.spell_id
+          WHERE s.event = 'UNIT_SPELLCAST_SUCCEEDED' AND s.unit = 'player'
+            AND c.spell_name IN ('Herb Gathering')
+          GROUP BY ALL)
+    GROUP BY session_id
+),
+zone_time AS (
+    SELECT session_id, map_from_entries(list(struct_pack(k := zone, v := seconds))) AS m
+    FROM (SELECT session_id, zone, sum(seconds) AS seconds FROM intervals GROUP BY ALL)
+    GROUP BY session_id
+),
+zone_seen AS (
+    SELECT session_id, map_from_entries(list(struct_pack(k := zone, v := true))) AS m
+    FROM (SELECT DISTINCT session_id, zone FROM sess
+          WHERE event = 'ZONE_CHANGED_NEW_AREA' AND zone IS NOT NULL AND zone <> '')
+    GROUP BY session_id
+),
+jumps AS (
+    SELECT session_id, count(*) FILTER (WHERE jump) AS n FROM (
+        SELECT session_id,
+               coalesce(is_falling, false)
+                 AND NOT coalesce(lag(coalesce(is_falling, false)) OVER (PARTITION BY session_id ORDER BY n), false)
+                 AS jump
+        FROM kept)
+    GROUP BY session_id
+)
+SELECT strftime(s.session_start, '%Y-%m-%d %H:%M:%S') AS date, s.character,
+       coalesce(k.kills, 0) AS kills, coalesce(k.elite_kills, 0) AS eliteKills,
+       coalesce(g.earned, 0) / 10000.0 AS goldEarned, coalesce(g.spent, 0) / 10000.0 AS goldSpent,
+       (s.logout_money - s.login_money) / 10000.0 AS goldNetChange,
+       s.start_level AS startLevel,
+       coalesce(p.levels, 0) AS levelsGained, coalesce(p.quests, 0) AS questsTurnedIn,
+       coalesce(l.looted, 0) AS itemsLooted,
+       coalesce(c.m, MAP {{}}) AS spellCombatCount,
+       coalesce(pr.m, MAP {{}}) AS spellProfessionCount,
+       coalesce(pr.total, 0) AS herbGathering,
+       coalesce(l.crafted, 0) AS alchemyCreations,
+       coalesce(zs.m, MAP {{}}) AS zonesVisited,
+       coalesce(zt.m, MAP {{}}) AS zoneDurations,
+       {whole_seconds('s.session_start', 's.session_end')} AS sessionDuration,
+       CAST(coalesce(j.n, 0) AS BIGINT) AS jumpCount
+FROM sessions s
+LEFT JOIN kill_counts k ON s.session_id = k.session_id
+LEFT JOIN gold g ON s.session_id = g.session_id
+LEFT JOIN progress p ON s.session_id = p.session_id
+LEFT JOIN loot l ON s.session_id = l.session_id
+LEFT JOIN combat c ON s.session_id = c.session_id
+LEFT JOIN profession pr ON s.session_id = pr.session_id
+LEFT JOIN zone_time zt ON s.session_id = zt.session_id
+LEFT JOIN zone_seen zs ON s.session_id = zs.session_id
+LEFT JOIN jumps j ON s.session_id = j.session_id
+"""

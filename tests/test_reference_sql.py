@@ -29,6 +29,7 @@ CASES = {
     "session_zone_maps": events_sql.SESSION_ZONE_MAPS,
     "throttle_fall_samples": events_sql.THROTTLE_FALL_SAMPLES,
     "session_jump_counts": events_sql.SESSION_JUMP_COUNTS,
+    "build_session_records": events_sql.SESSION_RECORDS,
     "late_event_audit": events_sql.LATE_EVENT_AUDIT,
     "unclosed_session_audit": events_sql.UNCLOSED_SESSION_AUDIT,
     "daily_activity_rollup": events_sql.DAILY_ACTIVITY_ROLLUP,
