@@ -38,8 +38,14 @@ def test_event_scan_reads_only_needed_kinds_and_columns(spark, sf001):
     assert read_schemas and all("is_falling" not in line and "target_guid" not in line for line in read_schemas)
 
 
-def test_no_window_orders_a_whole_character(spark, sf001):
+def test_no_window_orders_a_whole_character_history(spark, sf001):
+    """A window keyed by the character alone may only order the small per-day table."""
     text = plan_text(jobs.sessionize_events(spark, sf001))
-    for line in text.splitlines():
-        if "Window [" in line and "windowspecdefinition(character#" in line.replace(" ", ""):
-            assert "_day" in line, line
+    windows = [line.strip() for line in text.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        parts = line.split("], [")
+        partition, order = parts[-2], parts[-1].rstrip("]")
+        keys = [k.split("#")[0] for k in partition.split(", ") if k]
+        if keys == ["character"]:
+            assert order.startswith("_day"), line
