@@ -21,7 +21,7 @@ any Unicode text keep their exact value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,8 +240,7 @@ def upload_counts(uploads: DataFrame, dungeon_names: DataFrame) -> DataFrame:
 def latest_sessions(parsed: DataFrame) -> DataFrame:
     """One record per ``(character, date)``: the one from the latest upload (larger id on ties)."""
     keyed = parsed.filter(F.col("character").isNotNull() & F.col("date").isNotNull())
-    others = [c for c in keyed.columns if c not in ("character", "date")]
-    best = keyed.groupBy("character", "date").agg(
-        F.max_by(F.struct(*others), F.struct("uploaded_at", "upload_id", "record_no")).alias("_r")
+    newest = Window.partitionBy("character", "date").orderBy(
+        F.col("uploaded_at").desc_nulls_last(), F.col("upload_id").desc(), F.col("record_no").desc()
     )
-    return best.select("character", "date", *[F.col(f"_r.{c}").alias(c) for c in others])
+    return keyed.withColumn("_pick", F.row_number().over(newest)).filter(F.col("_pick") == 1).drop("_pick")
