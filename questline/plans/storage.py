@@ -82,6 +82,5 @@ def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    # Partition columns come back last; select restores the original order.
+    return df.sparkSession.read.parquet(path).select(*df.columns)
