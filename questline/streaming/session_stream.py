@@ -87,9 +87,11 @@ def session_batch(
         window = events.filter(F.col("_day").between(F.lit(span["lo"].date()), F.lit(span["hi"].date())))
         deduped = ev.dedupe_events(window.select(*EVENT_COLUMNS))
         records = ss.build_session_records(ev.sessionize(deduped, closed), closed, spells, config)
-        keyed = records.join(
-            closed.select("session_id", "character", "session_start"), ["character", "session_start"]
-        ).withColumn("_start_day", F.to_date("session_start"))
+        keyed = (
+            records.join(closed.select("session_id", "character", "session_start"), ["character", "session_start"])
+            .select(*records.columns, "session_id")
+            .withColumn("_start_day", F.to_date("session_start"))
+        )
         keyed.write.mode("overwrite").partitionBy("_start_day").parquet(f"{root}/emitted/{part}")
 
     return run
