@@ -1,6 +1,6 @@
 """Live session records from the event stream.
 
-Each micro-batch lands its events (partitioned by day) under the job's root.
+Each micro-batch lands its events, sorted by event time, under the job's root.
 Session bounds are then found from the landed login/logout markers, and a
 closed session is emitted once its logout is older than the newest event
 time seen minus ``lateness``, so events that arrive up to ``lateness`` late
@@ -11,9 +11,10 @@ Every write of a batch goes under ``batch_id=<id>`` and sessions already
 emitted are skipped by id, so a replayed batch after a restart changes
 nothing.  A session that never logs out is never emitted.
 
-Each batch reads only the days within ``lookback`` of the event-time
-horizon (markers and emitted ids are partitioned by day), so its work does
-not grow with the history; a session longer than ``lookback`` minus
+Each batch reads only the events within ``lookback`` of the event-time
+horizon (a time filter that Parquet row-group statistics turn into skipped
+row groups, since every landed file is sorted by time), so its work does not
+grow with the history; a session longer than ``lookback`` minus
 ``lateness`` is treated as never closed.
 """
 
@@ -60,18 +61,18 @@ def session_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"batch_id={batch_id}"
-        landed = batch.select(*EVENT_COLUMNS).withColumn("_day", F.to_date("ts"))
-        landed.write.mode("overwrite").partitionBy("_day").parquet(f"{root}/events/{part}")
+        landed = batch.select(*EVENT_COLUMNS).sortWithinPartitions("ts")
+        landed.write.mode("overwrite").parquet(f"{root}/events/{part}")
         newest = batch.agg(F.max("ts").alias("ts")).withColumn("batch_id", F.lit(batch_id))
         newest.write.mode("overwrite").parquet(f"{root}/progress/{part}")
 
         horizon = spark.read.parquet(f"{root}/progress").agg(F.max("ts")).first()[0]
         if horizon is None:
             return
-        first_day = (horizon - lateness - lookback).date()
+        earliest = F.lit((horizon - lateness - lookback).isoformat(sep=" ")).cast("timestamp_ntz")
         horizon = F.lit((horizon - lateness).isoformat(sep=" ")).cast("timestamp_ntz")
         events = spark.read.parquet(f"{root}/events")
-        recent = events.filter(F.col("_day") >= F.lit(first_day))
+        recent = events.filter(F.col("ts") >= earliest)
         markers = ev.dedupe_events(
             recent.filter(F.col("event").isin(ev.LOGIN, ev.LOGOUT)).select(*EVENT_COLUMNS),
             [*ev.CORE_COLUMNS, *ev.MARKER_COLUMNS, "received_at"],
@@ -79,20 +80,20 @@ def session_batch(
         closed = ev.closed_sessions(markers).filter(F.col("session_end") <= horizon)
         emitted = read_parquet_if_exists(spark, f"{root}/emitted")
         if emitted is not None:
-            done = emitted.filter(F.col("_start_day") >= F.lit(first_day)).select("session_id")
+            done = emitted.filter(F.col("session_start") >= earliest).select("session_id")
             closed = closed.join(done, "session_id", "left_anti")
         span = closed.agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi")).first()
         if span["lo"] is None:
             return
-        window = events.filter(F.col("_day").between(F.lit(span["lo"].date()), F.lit(span["hi"].date())))
+        lo = F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(span["hi"].isoformat(sep=" ")).cast("timestamp_ntz")
+        window = events.filter(F.col("ts").between(lo, hi))
         deduped = ev.dedupe_events(window.select(*EVENT_COLUMNS))
         records = ss.build_session_records(ev.sessionize(deduped, closed), closed, spells, config)
-        keyed = (
-            records.join(closed.select("session_id", "character", "session_start"), ["character", "session_start"])
-            .select(*records.columns, "session_id")
-            .withColumn("_start_day", F.to_date("session_start"))
-        )
-        keyed.write.mode("overwrite").partitionBy("_start_day").parquet(f"{root}/emitted/{part}")
+        keyed = records.join(
+            closed.select("session_id", "character", "session_start"), ["character", "session_start"]
+        ).select(*records.columns, "session_id")
+        keyed.sortWithinPartitions("session_start").write.mode("overwrite").parquet(f"{root}/emitted/{part}")
 
     return run
 
@@ -122,4 +123,4 @@ def emitted_sessions(spark: SparkSession, root: str) -> DataFrame:
     stored = read_parquet_if_exists(spark, f"{root}/emitted")
     if stored is None:
         raise FileNotFoundError(f"no sessions emitted under {root}")
-    return stored.drop("batch_id", "session_id", "session_start", "_start_day")
+    return stored.drop("batch_id", "session_id", "session_start")
