@@ -1,9 +1,9 @@
 """Where jobs write, and writes that count their rows on the way.
 
 Jobs write under one root on the shared file system: the folder named by
-``spark.questline.output.dir`` when set, else ``<spark.checkpoint.dir>/questline``.
-Both are read from the session, so a cluster's shared checkpoint folder is
-used as-is; nothing is written to a machine-local temporary folder.
+``spark.questline.output.dir`` when set, else a ``questline`` folder in the
+checkpoint folder or, where that is unset too, in the SQL warehouse.
+All are read from the session; nothing goes to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -23,12 +23,24 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise ValueError(
-            f"no output folder: set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder"
-        )
-    return f"{checkpoint.rstrip('/')}/questline"
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return f"{shared.rstrip('/')}/questline"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's checkpoint folder.
+
+    Every executor can read it there, so a lost one costs a re-read, not a
+    recomputation.  A session without such a folder gets one below the output root.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{output_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
 
 
 def new_run_id() -> str:
