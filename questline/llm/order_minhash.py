@@ -190,7 +190,8 @@ def verify_pairs(pairs: DataFrame, documents: DataFrame, least: float) -> DataFr
 def near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest id of its class of near-duplicates."""
     sketched = checkpointed(sketch_texts(documents))
-    same_words = sketched.groupBy("words").agg(F.min("doc_id").alias("id"))
+    # Saved first: a join with a table that stands alone can split a large group of copies.
+    same_words = checkpointed(sketched.groupBy("words").agg(F.min("doc_id").alias("id")))
     groups = sketched.join(same_words, "words").select("doc_id", "id", "groups")
     pairs = checkpointed(candidate_pairs(groups.where("doc_id = id").select("id", "groups")))
     classes = connected_components(verify_pairs(pairs, documents, least))

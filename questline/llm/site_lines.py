@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questline.plans.storage import checkpointed
+
 #: Log2 of the sketch size; its standard error is about 1.04 / sqrt(2 ** 12), 1.6 percent.
 SKETCH_SIZE = 12
 #: Estimates this close to the threshold are counted exactly: six standard errors.
@@ -54,8 +56,10 @@ def remove_site_lines(
 ) -> DataFrame:
     """``documents`` with boilerplate lines taken out of ``text``, and ``removed_lines``, their number."""
     lines = text_lines(documents, site)
+    # Saved first: a join with a table that stands alone can split a line that is in very many documents.
+    widespread = checkpointed(widespread_lines(lines, least_sites))
     found = (
-        lines.join(widespread_lines(lines, least_sites), "line", "left_semi")
+        lines.join(widespread, "line", "left_semi")
         .groupBy(F.col("doc_id").alias("_lines_of"))
         .agg(F.collect_set("position").alias("_positions"))
     )
@@ -63,7 +67,7 @@ def remove_site_lines(
     text, positions = F.col("text"), F.col("_positions")
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(positions, i))
     cleaned = F.array_join(kept, "\n")
-    remove = F.coalesce(F.length(cleaned) >= (1 - most_share) * F.length(text), F.lit(False))
+    remove = F.coalesce(positions.isNotNull() & (F.length(cleaned) >= (1 - most_share) * F.length(text)), F.lit(False))
     return joined.select(
         *[
             F.when(remove, cleaned).otherwise(text).alias("text") if name == "text" else F.col(name)
