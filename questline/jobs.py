@@ -98,7 +98,9 @@ def herb_count_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_session_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rec.build_session_fact(_current(spark, tables_dir))
+    """Writes the fact table as ``session_data``, sorted by session time, and returns it."""
+    fact = rec.build_session_fact(_current(spark, tables_dir)).sortWithinPartitions("session_date_time")
+    return persist_table(fact, f"{_root(spark, 'build_session_fact')}/{new_run_id()}/session_data")
 
 
 def duration_text_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +112,11 @@ def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    violations, _clean = rec.validate_session_records(tables.read_records(spark, tables_dir))
-    return violations
+    """Writes the rows that break a rule and the clean rows to folders of their own; returns the violations."""
+    root = f"{_root(spark, 'validate_session_records')}/{new_run_id()}"
+    violations, clean = rec.validate_session_records(tables.read_records(spark, tables_dir))
+    clean.write.parquet(f"{root}/clean")
+    return persist_table(violations, f"{root}/quarantine")
 
 
 def approx_session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,10 +283,10 @@ def _session_records(spark: SparkSession, tables_dir: str, job: str) -> DataFram
     """Full session records; the sessionized events are written once, by event kind,
     and every metric reads only its kinds and columns from there."""
     work = f"{_root(spark, job)}/{new_run_id()}"
-    deduped = ev.events_for(tables.read_events(spark, tables_dir), None, RECORD_COLUMNS)
-    deduped = persist_table(deduped, f"{work}/events", ["event"])
-    sessions = persist_table(ev.closed_sessions(deduped), f"{work}/sessions")
-    sess = ev.sessionize(deduped, sessions)
+    events = tables.read_events(spark, tables_dir)
+    sessions = persist_table(ev.closed_sessions(ev.events_for(events, [], ())), f"{work}/sessions")
+    sess = ev.sessionize(ev.events_for(events, None, RECORD_COLUMNS), sessions)
+    sess = persist_table(sess, f"{work}/events", ["event"])
     spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
     return ss.build_session_records(sess, sessions, spells).drop("session_start")
 
@@ -389,25 +394,27 @@ def backup_staging_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         root,
         run_id,
     )
-    return warehouse.backup_staging(spark, root, f"{root}/backups/{run_id}")
+    return warehouse.backup_staging(spark, f"{root}/runs/{run_id}", f"{root}/backups/{run_id}")
 
 
 def refresh_production(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, "refresh_production")
+    root, run_id = _root(spark, "refresh_production"), new_run_id()
+    # Written once, so that all tables hold the same version of every session.
+    current = persist_table(_current(spark, tables_dir), f"{root}/runs/{run_id}/current")
     return warehouse.refresh_production(
-        spark, _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), root, new_run_id()
+        spark, current, tables.read_zone_catalog(spark, tables_dir), root, run_id
     )
 
 
 def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _root(spark, "export_reports_csv")
-    built = reports.report_builders(
-        _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), DEFAULT
-    )
+    run = f"{root}/runs/{new_run_id()}"
+    current = persist_table(_current(spark, tables_dir), f"{run}/current")
+    built = reports.report_builders(current, tables.read_zone_catalog(spark, tables_dir), DEFAULT)
     return export.export_reports_csv(
         spark,
         {name: build() for name, build in built.items()},
-        f"{root}/runs/{new_run_id()}",
+        f"{run}/csv",
         f"{root}/export_manifest",
     )
 
@@ -432,19 +439,9 @@ def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges session records month by month of ingest time, as they would arrive."""
+    """Merges all session records into the history as one arriving batch, read once."""
     root = f"{_root(spark, 'upsert_session_history')}/{new_run_id()}"
-    records = rec.keyed_records(tables.read_records(spark, tables_dir))
-    months = [
-        r["m"]
-        for r in records.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()
-    ]
-    history = None
-    for month in months:
-        batch = records.filter(F.date_format("ingested_at", "yyyy-MM") == month)
-        history = warehouse.upsert_history(spark, root, batch)
-    if history is None:
-        history = records
+    history = warehouse.upsert_history(spark, root, rec.keyed_records(tables.read_records(spark, tables_dir)))
     return history.select("character", "date", "kills", "sessionDuration", "ingested_at")
 
 
@@ -475,8 +472,8 @@ def stream_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_character_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _stream_run(spark, "stream_character_totals")
     records = stream_sources.table_stream(spark, tables_dir, "session_records")
-    stream_sources.run_update(live.character_totals(records), f"{run}/out", f"{run}/checkpoint")
-    return stream_sources.latest_per_key(spark, f"{run}/out", ["character"])
+    stream_sources.run_update(live.newest_sessions(records), f"{run}/out", f"{run}/checkpoint")
+    return live.character_totals(stream_sources.latest_per_key(spark, f"{run}/out", ["character", "date"]))
 
 
 def stream_session_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Small dimension tables (zone and spell catalogs) and how they are joined.
 
-A dimension is broadcast only after its size has been checked against a
-bound; above the bound the join is left to Spark's planner (sort-merge),
-so a catalog that grows never turns into an oversized broadcast.
+The joins name no strategy: Spark broadcasts a catalog while its size in bytes
+is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -10,46 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def dungeon_names(zone_catalog: DataFrame) -> DataFrame:
     """Distinct names of catalog zones of type ``dungeon`` (column ``dungeon_name``)."""
-    names = (
+    return (
         zone_catalog.filter(F.col("zone_type") == "dungeon")
         .select(F.col("zone_name").alias("dungeon_name"))
         .distinct()
     )
-    return bounded_broadcast(names)
 
 
 def tracked_spells(spell_catalog: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Catalog rows (``spell_id``, ``spell_name``) whose name is one of ``names``."""
-    spells = spell_catalog.filter(F.col("spell_name").isin(list(names))).select(
-        "spell_id", "spell_name"
-    )
-    return bounded_broadcast(spells)
+    return spell_catalog.filter(F.col("spell_name").isin(list(names))).select("spell_id", "spell_name")
 
 
 def not_in(df: DataFrame, column: str, names: DataFrame, name_column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is NOT IN ``names[name_column]``, with SQL semantics.
-
-    A null on either side makes the comparison unknown, so a null name in the
-    set removes every row and a null in ``column`` never qualifies.  Spark
-    plans this predicate as a null-aware anti join.
-    """
-    left, right = F.col(f"l.{column}"), F.col(f"r.{name_column}")
-    equal = left == right
-    return (
-        df.alias("l")
-        .join(names.alias("r"), equal | equal.isNull(), "left_anti")
-        .select("l.*")
-    )
+    """Rows of ``df`` whose ``column`` equals no ``names[name_column]``; neither column holds nulls."""
+    return df.join(names.select(F.col(name_column).alias(column)), column, "left_anti").select(*df.columns)

@@ -288,7 +288,9 @@ def approx_distinct_characters_per_zone(records: DataFrame, lg_config_k: int = 1
     zone visited by every character costs one sketch, not one row each.
     """
     entries = records.filter(F.col("character").isNotNull()).select(
-        "character", F.explode(F.map_keys("zoneDurations")).alias("zone")
+        # Sketches skip empty strings, so every name gets a prefix.
+        F.concat(F.lit("name "), "character").alias("character"),
+        F.explode(F.map_keys("zoneDurations")).alias("zone"),
     )
     sketches = entries.groupBy("zone").agg(F.hll_sketch_agg("character", lg_config_k).alias("_s"))
     return sketches.select(

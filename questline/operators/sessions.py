@@ -14,6 +14,9 @@ session is the largest unit a task ever has to hold in order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,8 +83,8 @@ def kill_target_asof(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFr
     """Each own kill with the target held at that moment (a backward as-of lookup).
 
     The held target is the latest ``TARGET_CHANGED`` of the session at or
-    before the kill; a change to no target is a struct of nulls, which still
-    replaces the previous target.
+    before the kill; a change to no target still replaces the previous one and
+    leaves neither a target nor a class.
     """
     relevant = sess.filter((F.col("event") == TARGET) | own_kill_condition())
     change = F.when(F.col("event") == TARGET, F.struct("target_guid", "target_class"))
@@ -96,7 +99,7 @@ def kill_target_asof(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFr
         "character",
         "session_start",
         target_guid.alias("target_guid"),
-        target_class.alias("target_class"),
+        F.when(target_guid.isNotNull(), target_class).alias("target_class"),
         F.coalesce(is_elite, F.lit(False)).alias("is_elite"),
     )
 
@@ -214,34 +217,34 @@ def session_zone_maps(sess: DataFrame) -> DataFrame:
     )
 
 
-_SAMPLE = T.StructType(
-    [
-        T.StructField("us", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("is_falling", T.BooleanType()),
-    ]
-)
-
-
 def throttle_fall_samples(
     sess: DataFrame, sessions: DataFrame, config: TrackerConfig = DEFAULT
 ) -> DataFrame:
     """The falling-state samples a sampling clock of ``interval`` would keep.
 
     A sample is kept when it is strictly more than the interval after the
-    last kept sample (or after the login, before any is kept).  A sample
-    whose gap to the previous sample already exceeds the interval is always
-    kept, so each session splits into independent runs at such gaps; only
-    inside a run (a burst of close samples) is the keep/skip decision
-    sequential, and it is folded there with a higher-order ``aggregate``.
+    last kept sample (or after the login, before any is kept).  Each task
+    passes once over its sessions in time order and remembers only the time
+    of the last kept sample.
     """
-    interval = F.lit(config.sample_interval_micros).cast("long")
-    samples = sess.filter(F.col("event") == FALL).select(
-        *GROUP, "event_id", "ts", "seq", "is_falling"
-    )
-    starts = sessions.select(
+    interval = config.sample_interval_micros
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = 0
+        for batch in batches:
+            kept = []
+            times, event_ids = batch.column("us").to_pylist(), batch.column("event_id").to_pylist()
+            for row, (us, event_id) in enumerate(zip(times, event_ids)):
+                if event_id is None:
+                    last = us
+                elif us - last > interval:
+                    last = us
+                    kept.append(row)
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    samples = sess.filter(F.col("event") == FALL).select(*GROUP, "event_id", "ts", "seq", "is_falling")
+    # The login starts the clock; it sorts before every sample of its session.
+    starts = sessions.join(samples.select("session_id").distinct(), "session_id", "left_semi").select(
         *GROUP,
         F.lit(None).cast("long").alias("event_id"),
         F.col("session_start").alias("ts"),
@@ -249,37 +252,8 @@ def throttle_fall_samples(
         F.lit(None).cast("boolean").alias("is_falling"),
     )
     points = samples.unionByName(starts).withColumn("us", epoch_micros("ts"))
-    order = Window.partitionBy("session_id").orderBy("us", "seq")
-    gap = F.col("us") - F.lag("us").over(order)
-    opens_run = F.when(gap.isNull() | (gap > interval), 1).otherwise(0)
-    runs = points.withColumn(
-        "_run", F.sum(opens_run).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    grouped = runs.groupBy(*GROUP, "_run").agg(
-        F.array_sort(F.collect_list(F.struct("us", "seq", "event_id", "ts", "is_falling"))).alias("_items")
-    )
-    zero = F.struct(
-        F.lit(None).cast("long").alias("last"),
-        F.array().cast(T.ArrayType(_SAMPLE)).alias("kept"),
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        keep = acc["last"].isNull() | ((x["us"] - acc["last"]) > interval)
-        return F.when(
-            keep,
-            F.struct(x["us"].alias("last"), F.concat(acc["kept"], F.array(x)).alias("kept")),
-        ).otherwise(acc)
-
-    folded = grouped.select(*GROUP, F.explode(F.aggregate("_items", zero, step)["kept"]).alias("k"))
-    return folded.filter(F.col("k.event_id").isNotNull()).select(
-        F.col("k.event_id").alias("event_id"),
-        "session_id",
-        "character",
-        "session_start",
-        F.col("k.ts").alias("ts"),
-        F.col("k.seq").alias("seq"),
-        F.col("k.is_falling").alias("is_falling"),
-    )
+    in_order = points.repartition("session_id").sortWithinPartitions("session_id", "us", "seq")
+    return in_order.mapInArrow(keep, in_order.schema).drop("us")
 
 
 def session_jump_counts(kept: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -11,11 +11,14 @@ from questline.config import TIME_FORMAT
 from questline.plans.storage import write_counted
 
 # CSV that spreadsheet tools and pandas read back unchanged: a header row,
-# quotes escaped by doubling, empty strings as empty fields, plain timestamps.
+# quotes escaped by doubling, empty strings as empty fields, names with their
+# outer spaces, plain timestamps.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
     "timestampFormat": TIME_FORMAT,
 }
@@ -36,7 +39,10 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """An exported report with its rows as they were; names are never null, so an empty one is an empty string."""
+    read = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    names = [name for name in read.columns if name.endswith("_name")]
+    return read.fillna("", subset=names) if names else read
 
 
 def export_reports_csv(

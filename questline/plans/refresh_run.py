@@ -23,7 +23,7 @@ RUN_PROCEDURE = "run_full_refresh"
 def ingest_uploads(
     spark: SparkSession, files: DataFrame, zone_catalog: DataFrame, root: str, run_id: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse uploads, quarantine the rejects and replace the staging tables.
+    """Parse uploads, quarantine the rejects and stage every parsed record under the run's folder.
 
     Returns ``(upload status counts, latest session per (character, date))``.
     A rejected file is recorded and the run goes on.
@@ -37,9 +37,9 @@ def ingest_uploads(
     )
     write_counted(sf.parse_session_files(parsed_uploads), f"{run_root}/parsed")
     parsed = spark.read.parquet(f"{run_root}/parsed")
-    # Staging, the refresh and the reports all start from the latest sessions.
+    warehouse.write_staging(warehouse.staging_tables(parsed, zone_catalog), run_root)
+    # The refresh and the reports start from the latest record of each session.
     latest = persist_table(sf.latest_sessions(parsed), f"{run_root}/latest")
-    warehouse.write_staging(warehouse.staging_tables(latest, zone_catalog), root)
     counts = sf.upload_counts(parsed_uploads, dungeon_names(zone_catalog))
     return counts, latest
 
@@ -60,7 +60,7 @@ def run_full_refresh(
     run_root = f"{root}/runs/{run_id}"
     try:
         _counts, latest = ingest_uploads(spark, files, zone_catalog, root, run_id)
-        warehouse.backup_staging(spark, root, f"{root}/backups/{run_id}")
+        warehouse.backup_staging(spark, run_root, f"{root}/backups/{run_id}")
         warehouse.refresh_production(spark, latest, zone_catalog, root, run_id)
         built = reports.report_builders(latest, zone_catalog, config)
         manifest = export.export_reports_csv(

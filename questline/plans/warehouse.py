@@ -218,7 +218,9 @@ def _manifest_path(root: str) -> str:
 
 
 def _month_of(date: str = "date"):
-    return F.coalesce(F.substring(F.col(date), 1, 7), F.lit("unknown"))
+    """The month of a login text, safe as a folder name; malformed texts share one."""
+    month = F.regexp_extract(F.col(date), r"^\d{4}-\d{2}(?=-)", 0)
+    return F.when(month != "", month).otherwise(F.lit("unknown"))
 
 
 def _latest_versions(spark: SparkSession, root: str) -> dict[str, int]:
@@ -269,11 +271,14 @@ def append_new_sessions(spark: SparkSession, root: str, sessions: DataFrame) ->
     """Append sessions whose ``(character, date)`` is not yet in the log; create it if absent.
 
     Returns the whole log after the append.  Appending the same sessions
-    again adds nothing.
+    again adds nothing.  The log is stored by month, and only the months of the
+    arriving sessions are read.
     """
+    fresh = sessions.dropDuplicates(list(HISTORY_KEY)).withColumn(_MONTH, _month_of())
     existing = read_parquet_if_exists(spark, root)
-    fresh = sessions.dropDuplicates(list(HISTORY_KEY))
     if existing is not None:
-        fresh = fresh.join(existing.select(*HISTORY_KEY), list(HISTORY_KEY), "left_anti")
-    fresh.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+        months = [row[_MONTH] for row in fresh.select(_MONTH).distinct().collect()]
+        known = existing.filter(F.col(_MONTH).isin(months)).select(*HISTORY_KEY)
+        fresh = fresh.join(known, list(HISTORY_KEY), "left_anti")
+    fresh.write.mode("append").partitionBy(_MONTH).parquet(root)
+    return spark.read.parquet(root).drop(_MONTH)

@@ -7,13 +7,14 @@ native column expressions only:
 1. Tokenise with one regular expression into quoted strings, ``--``
    comments, words, numbers and single characters; drop the comments.
 2. Check the grammar on a one-letter-per-token *shape* string by reducing
-   it bottom-up (``["k"] = scalar`` -> field, ``{fields}`` -> table,
-   ``["k"] = table`` -> field, ``{fields}`` -> record) and matching the
-   result against ``NAME = { record, ... }``.  Truncated text, an HTML error
-   page or stray tokens fail here.
+   it from the inside out (``["k"] = value`` -> field, ``{fields}`` -> table,
+   once per nesting level) and matching the result against
+   ``NAME = { table, ... }``.  Truncated text, an HTML error page or stray
+   tokens fail here.
 3. Rewrite the tokens as JSON (``=`` -> ``:``, ``nil`` -> ``null``, key
-   brackets and trailing commas dropped, the outer table as an array) and
-   read it with ``from_json`` into typed records with real maps.
+   brackets and trailing commas dropped, strings and numbers in JSON's
+   notation, the outer table as an array) and read it with ``from_json`` into
+   typed records with real maps, without the entries that are ``nil``.
 
 Strings are taken whole, so names holding ``=``, ``,``, ``:``, ``nil`` or
 any Unicode text keep their exact value.
@@ -27,14 +28,17 @@ from pyspark.sql import types as T
 
 from questline.schemas import SESSION_RECORD, SESSION_RECORD_FIELDS
 
-_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+_STRING = r'"[^"\\]*(?:\\(?s:.)[^"\\]*)*"'
 _COMMENT = r"--[^\n]*"
 _WORD = r"[A-Za-z_][A-Za-z0-9_]*"
 _NUMBER = r"-?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 TOKEN = f"{_STRING}|{_COMMENT}|{_WORD}|{_NUMBER}|\\S"
 
 BOM = "^\\x{FEFF}"
-_JSON_NUMBER = r"^-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?$"
+_WHOLE_POWER = r"^[^.eE]*(?:\.0*)?[eE]\+?\d{1,2}$"
+# Escaped bytes next to each other are read together, as they may form one character.
+_STRING_PART = r"(?s)(?:\\\d{1,3})+|\\.|[^\\]+"
+_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v"}
 
 RECORDS_TYPE = T.ArrayType(SESSION_RECORD)
 
@@ -79,23 +83,54 @@ def _shape_char(t: Column) -> Column:
     )
 
 
+def _nesting(shape: Column) -> Column:
+    """How many tables lie within each other at most."""
+    braces = F.split(F.regexp_replace(shape, r"[^{}]", ""), "")
+    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("most"))
+
+    def step(seen: Column, brace: Column) -> Column:
+        now = seen["open"] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)
+        return F.struct(now.alias("open"), F.greatest(seen["most"], now).alias("most"))
+
+    return F.aggregate(braces, start, step)["most"]
+
+
 def _grammar_ok(shape: Column) -> Column:
-    framed = shape.rlike(r"^w=\{.*\}$")
     inner = F.regexp_extract(shape, r"^w=\{(.*)\}$", 1)
-    fields = F.regexp_replace(inner, r"\[s\]=[nbzs]", "F")
-    tables = F.regexp_replace(fields, r"\{[F,]*\}", "M")
-    nested = F.regexp_replace(tables, r"\[s\]=M", "F")
-    records = F.regexp_replace(nested, r"\{[F,]*\}", "M")
-    well_separated = (
-        ~fields.rlike(r"FF|,,|\{,")
-        & ~nested.rlike(r"FF|,,|\{,")
-        & ~records.rlike(r"MM|,,|^,")
-    )
-    return framed & records.rlike(r"^[M,]*$") & well_separated
+
+    def close_level(reduced: Column, _: Column) -> Column:
+        fields = F.regexp_replace(reduced, r"\[s\]=[nbzsM]", "F")
+        return F.regexp_replace(fields, r"\{(?:F(?:,F)*+,?)?\}", "M")
+
+    tables = F.aggregate(F.sequence(F.lit(1), F.greatest(_nesting(shape), F.lit(1))), inner, close_level)
+    return shape.rlike(r"^w=\{.*\}$") & tables.rlike(r"^(?:M(?:,M)*+,?)?$")
 
 
-def _lua_string_as_json(t: Column) -> Column:
-    return F.regexp_replace(t, r"\\'", "'")
+def _unescaped(part: Column) -> Column:
+    """The text that one part of a string stands for."""
+    digits = F.regexp_extract_all(part, F.lit(r"\\(\d{1,3})"), F.lit(1))
+    octets = F.transform(digits, lambda d: F.lpad(F.hex(d.cast("int")), 2, "0"))
+    text = F.when(part.rlike(r"^\\\d"), F.decode(F.unhex(F.array_join(octets, "")), "UTF-8"))
+    for letter, meaning in _ESCAPES.items():
+        text = text.when(part == "\\" + letter, F.lit(meaning))
+    return text.when(part.startswith("\\"), F.substring(part, 2, 1)).otherwise(part)
+
+
+def _string_as_json(t: Column) -> Column:
+    """A quoted string in JSON's notation, its escapes read once from left to right."""
+    inside = F.substr(t, F.lit(2), F.length(t) - 2)
+    parts = F.regexp_extract_all(inside, F.lit(_STRING_PART), F.lit(0))
+    text = F.array_join(F.transform(parts, _unescaped), "")
+    written = F.to_json(F.array(text))
+    return F.when(t.rlike(r"[\\\x00-\x1f]"), F.substr(written, F.lit(2), F.length(written) - 2)).otherwise(t)
+
+
+def _number_as_json(t: Column) -> Column:
+    """A number in JSON's notation; whole numbers lose their decimal point, so that they fit whole fields."""
+    plain = F.when(t.rlike(_WHOLE_POWER), t.cast("double").cast("decimal(38,0)").cast("string")).otherwise(t)
+    plain = F.regexp_replace(plain, r"^(-?)0*(?=\d)", "$1")
+    plain = F.regexp_replace(plain, r"^(-?)\.", "$10.")
+    return F.regexp_replace(plain, r"\.0*(?=$|[eE])", "")
 
 
 def _json_text(tokens: Column) -> Column:
@@ -115,16 +150,24 @@ def _json_text(tokens: Column) -> Column:
             .when(t == "nil", F.lit("null"))
             .when(t.isin(",", ";") & (nxt == "}"), F.lit(""))
             .when(t == ";", F.lit(","))
-            .when(t.startswith('"'), _lua_string_as_json(t))
+            .when(t.startswith('"'), _string_as_json(t))
+            .when(t.rlike(f"^{_NUMBER}$"), _number_as_json(t))
             .otherwise(t)
         )
 
     return F.array_join(F.transform(pairs, piece), "")
 
 
-def _numbers_are_json(tokens: Column) -> Column:
-    numbers = F.filter(tokens, lambda t: t.rlike(f"^{_NUMBER}$"))
-    return F.forall(numbers, lambda t: t.rlike(_JSON_NUMBER))
+def _without_nil(records: Column) -> Column:
+    """Records whose maps hold no null values."""
+    maps = [f.name for f in SESSION_RECORD.fields if isinstance(f.dataType, T.MapType)]
+
+    def clean(record: Column) -> Column:
+        for name in maps:
+            record = record.withField(name, F.map_filter(record[name], lambda _, value: value.isNotNull()))
+        return record
+
+    return F.transform(records, clean)
 
 
 def spread_uploads(files: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -147,8 +190,8 @@ def parse_uploads(files: DataFrame, spread: bool = True) -> DataFrame:
         F.array_join(F.transform("_tokens", _shape_char), "").alias("_shape"),
     )
     checked = shaped.select("*", _grammar_ok(F.col("_shape")).alias("_grammar"))
-    ok = F.col("_grammar") & _numbers_are_json(F.col("_tokens"))
-    records = F.when(ok, F.from_json(_json_text(F.col("_tokens")), RECORDS_TYPE))
+    read = F.from_json(_json_text(F.col("_tokens")), RECORDS_TYPE)
+    records = F.when(F.col("_grammar"), _without_nil(read))
     parsed = checked.select("*", records.alias("records"))
     blank = F.trim(F.regexp_replace(F.col("body"), BOM, "")) == ""
     reason = (

@@ -13,6 +13,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(root: str, name: str) -> str:
+    """A pattern for the same path: file streams take a single file only through a pattern, a folder either way."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of ``root`` (a folder of ``<name>.parquet``) with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
@@ -53,10 +58,10 @@ def scan_event_log(
     kinds = tuple(kinds or DEFAULT.subscribed_events)
     schema = TABLE_SCHEMAS["game_events"]
     if streaming:
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", "game_events.parquet")
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(root).select(*schema.fieldNames())
+        df = reader.parquet(table_stream_path(root, "game_events")).select(*schema.fieldNames())
     else:
         df = spark.read.schema(schema).parquet(table_path(root, "game_events"))
     return df.filter(F.col("event").isin(list(kinds)))

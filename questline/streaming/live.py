@@ -4,22 +4,14 @@
   a horizon of arrival time.
 * :func:`hourly_event_counts` counts events per hour of event time and kind,
   closing each hour once the watermark passes it.
-* :func:`character_totals` keeps running per-character play totals while
-  records are revised, with state per ``(character, date)``.
+* :func:`newest_sessions` keeps the newest version of every session while
+  records are revised; :func:`character_totals` adds them up when read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Event kind of heartbeat rows: they carry only an event time, advance the
-# watermark on a quiet stream, and are never counted.
-HEARTBEAT = "HEARTBEAT"
 
 
 def dedupe_event_stream(events: DataFrame, horizon: str = "3 hours") -> DataFrame:
@@ -42,10 +34,11 @@ def hourly_event_counts(events: DataFrame, lateness: str = "2 hours") -> DataFra
     of the hour.
     """
     timed = events.withColumn("_ts", F.col("ts").cast("timestamp")).withWatermark("_ts", lateness)
-    # The predicate names the event-time column, so the optimizer keeps it
-    # above the watermark: heartbeats still advance event time.
-    not_heartbeat = F.col("_ts").isNull() | (F.col("event") != HEARTBEAT)
-    counted = timed.filter(not_heartbeat).dropDuplicatesWithinWatermark(["event_id"])
+    # A heartbeat has an event time but no kind: it closes hours on a quiet stream
+    # and is never counted.  The predicate names the event-time column, so the
+    # optimizer keeps it above the watermark.
+    real = F.col("_ts").isNull() | F.col("event").isNotNull()
+    counted = timed.filter(real).dropDuplicatesWithinWatermark(["event_id"])
     per_hour = counted.groupBy(F.window("_ts", "1 hour").alias("_w"), "event").agg(
         F.count(F.lit(1)).alias("events")
     )
@@ -54,69 +47,22 @@ def hourly_event_counts(events: DataFrame, lateness: str = "2 hours") -> DataFra
     )
 
 
-_VERSION_STATE = "ingested_us long, duration long, has_duration boolean"
-_DELTA_SCHEMA = "character string, date string, d_sessions long, d_play long, d_known long"
-
-
-def character_totals(records: DataFrame) -> DataFrame:
-    """Running per-character totals over current records, for update-mode output.
+def newest_sessions(records: DataFrame) -> DataFrame:
+    """The newest version of every session's length, for update-mode output.
 
-    Stage one keeps, per ``(character, date)``, the newest version seen
-    (checkpointed state) and emits the change it makes to the totals; a
-    revision replaces its earlier version and an exact repeat changes
-    nothing.  Stage two adds those changes up per character.
+    Keeps one row per ``(character, date)`` in checkpointed state; a revision
+    replaces its earlier version and an exact repeat changes nothing.
     """
-    # Defined here so that it is shipped to the Python workers by value.
-    def _version_delta(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        """Keep the newest version of one session record; emit how the totals change."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values("ingested_us", kind="stable")
-        if state.exists:
-            current_us, current_dur, current_has = state.get
-            seen = True
-        else:
-            current_us, current_dur, current_has = None, 0, False
-            seen = False
-        old_dur, old_has = current_dur, current_has
-        for us, dur in zip(rows["ingested_us"], rows["sessionDuration"]):
-            if current_us is None or us > current_us:
-                current_us = int(us)
-                current_has = not pd.isna(dur)
-                current_dur = int(dur) if current_has else 0
-        state.update((current_us, current_dur, current_has))
-        yield pd.DataFrame(
-            {
-                "character": [key[0]],
-                "date": [key[1]],
-                "d_sessions": [0 if seen else 1],
-                "d_play": [current_dur - old_dur],
-                "d_known": [int(current_has) - int(old_has)],
-            }
-        )
+    keyed = records.filter(F.col("character").isNotNull() & F.col("date").isNotNull())
+    version = F.struct("ingested_at", "sessionDuration")
+    newest = keyed.groupBy("character", "date").agg(F.max(version).alias("_newest"))
+    return newest.select("character", "date", F.col("_newest.sessionDuration").alias("sessionDuration"))
 
-    keyed = records.filter(F.col("character").isNotNull() & F.col("date").isNotNull()).select(
-        "character",
-        "date",
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
-        "sessionDuration",
-    )
-    deltas = keyed.groupBy("character", "date").applyInPandasWithState(
-        _version_delta, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    # Arrow rows from the Python stage are copied into Spark's row format before
-    # the stateful aggregation reads them.
-    deltas = deltas.withColumn("date", F.concat(F.col("date"), F.lit("")))
-    totals = deltas.groupBy("character").agg(
-        F.sum("d_sessions").alias("sessions"),
-        F.sum("d_play").alias("_play"),
-        F.sum("d_known").alias("_known"),
+
+def character_totals(sessions: DataFrame) -> DataFrame:
+    """Play totals per character over the newest versions of its sessions."""
+    return sessions.groupBy("character").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("sessionDuration").alias("play_seconds"),
         F.max("date").alias("last_session"),
     )
-    return totals.select(
-        "character",
-        F.col("sessions").cast("long"),
-        F.when(F.col("_known") > 0, F.col("_play")).cast("long").alias("play_seconds"),
-        "last_session",
-    )

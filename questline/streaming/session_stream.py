@@ -1,34 +1,30 @@
 """Live session records from the event stream.
 
-Each micro-batch lands its events, sorted by event time, under the job's root.
-Session bounds are then found from the landed login/logout markers, and a
-closed session is emitted once its logout is older than the newest event
-time seen minus ``lateness``, so events that arrive up to ``lateness`` late
-still count.  The records of newly closed sessions are built with the batch
-operators over the landed events of just the days those sessions span.
-
-Every write of a batch goes under ``batch_id=<id>`` and sessions already
-emitted are skipped by id, so a replayed batch after a restart changes
-nothing.  A session that never logs out is never emitted.
-
-Each batch reads only the events within ``lookback`` of the event-time
-horizon (a time filter that Parquet row-group statistics turn into skipped
-row groups, since every landed file is sorted by time), so its work does not
-grow with the history; a session longer than ``lookback`` minus
-``lateness`` is treated as never closed.
+A session is emitted once its logout is older than the newest event time seen
+minus ``lateness``, so events that arrive up to ``lateness`` late still count.
+Between micro-batches only the events that may still belong to an unfinished
+session are carried over: those newer than that horizon, and for a character
+whose last login isn't followed by a logout, everything since that login.  The
+work of a batch thus grows with the sessions open, never with the history, and
+a session may last as long as it likes.
+
+Every write of a batch goes under ``batch_id=<id>`` and reads only what the
+batch before it wrote, so a replayed batch after a restart changes nothing.  A
+login or logout that arrives more than ``lateness`` late is ignored.  A session
+that never logs out is never emitted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.config import DEFAULT, TrackerConfig
 from questline.operators import events as ev
 from questline.operators import sessions as ss
-from questline.plans.storage import read_parquet_if_exists
+from questline.plans.storage import persist_table, read_parquet_if_exists
 
 EVENT_COLUMNS = (
     *ev.CORE_COLUMNS,
@@ -49,51 +45,44 @@ EVENT_COLUMNS = (
 )
 
 
-def session_batch(
-    spells: DataFrame,
-    root: str,
-    lateness: dt.timedelta,
-    lookback: dt.timedelta = dt.timedelta(days=7),
-    config: TrackerConfig = DEFAULT,
-):
+def _still_open(events: DataFrame, horizon: Column) -> DataFrame:
+    """The events that a later logout or a late event may still need."""
+    markers = events.where(F.col("event").isin(ev.LOGIN, ev.LOGOUT) & (F.col("ts") <= horizon))
+    last = markers.groupBy(F.col("character").alias("_of")).agg(
+        F.max_by(F.struct("event", "ts"), F.struct("ts", "seq")).alias("_last")
+    )
+    since_login = (F.col("_last.event") == ev.LOGIN) & (F.col("ts") >= F.col("_last.ts"))
+    joined = events.join(last, F.col("character") == F.col("_of"), "left")
+    return joined.where((F.col("ts") > horizon) | F.coalesce(since_login, F.lit(False))).select(*events.columns)
+
+
+def session_batch(spells: DataFrame, root: str, lateness: dt.timedelta, config: TrackerConfig = DEFAULT):
     """The ``foreachBatch`` function of :func:`run_session_stream`."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        part = f"batch_id={batch_id}"
-        landed = batch.select(*EVENT_COLUMNS).sortWithinPartitions("ts")
-        landed.write.mode("overwrite").parquet(f"{root}/events/{part}")
-        newest = batch.agg(F.max("ts").alias("ts")).withColumn("batch_id", F.lit(batch_id))
-        newest.write.mode("overwrite").parquet(f"{root}/progress/{part}")
-
-        horizon = spark.read.parquet(f"{root}/progress").agg(F.max("ts")).first()[0]
-        if horizon is None:
-            return
-        earliest = F.lit((horizon - lateness - lookback).isoformat(sep=" ")).cast("timestamp_ntz")
-        horizon = F.lit((horizon - lateness).isoformat(sep=" ")).cast("timestamp_ntz")
-        events = spark.read.parquet(f"{root}/events")
-        recent = events.filter(F.col("ts") >= earliest)
-        markers = ev.dedupe_events(
-            recent.filter(F.col("event").isin(ev.LOGIN, ev.LOGOUT)).select(*EVENT_COLUMNS),
-            [*ev.CORE_COLUMNS, *ev.MARKER_COLUMNS, "received_at"],
-        )
-        closed = ev.closed_sessions(markers).filter(F.col("session_end") <= horizon)
-        emitted = read_parquet_if_exists(spark, f"{root}/emitted")
-        if emitted is not None:
-            done = emitted.filter(F.col("session_start") >= earliest).select("session_id")
-            closed = closed.join(done, "session_id", "left_anti")
-        span = closed.agg(F.min("session_start").alias("lo"), F.max("session_end").alias("hi")).first()
-        if span["lo"] is None:
+        part, before = f"batch_id={batch_id}", f"batch_id={batch_id - 1}"
+        events, newest = batch.select(*EVENT_COLUMNS), batch.select(F.max("ts").alias("ts"))
+        carried = read_parquet_if_exists(spark, f"{root}/open/{before}")
+        if carried is not None:
+            seen = read_parquet_if_exists(spark, f"{root}/progress/{before}")
+            newest = newest.unionByName(seen).select(F.max("ts").alias("ts"))
+            done = seen.first()["ts"]
+            if done is not None:
+                marker = F.col("event").isin(ev.LOGIN, ev.LOGOUT)
+                events = events.where(~marker | (F.col("ts") > F.lit(done - lateness)))
+            events = carried.unionByName(events)
+        newest = persist_table(newest, f"{root}/progress/{part}").first()["ts"]
+        events = persist_table(ev.dedupe_events(events.where("event IS NOT NULL")), f"{root}/events/{part}")
+        if newest is None:
+            events.write.mode("overwrite").parquet(f"{root}/open/{part}")
             return
-        lo = F.lit(span["lo"].isoformat(sep=" ")).cast("timestamp_ntz")
-        hi = F.lit(span["hi"].isoformat(sep=" ")).cast("timestamp_ntz")
-        window = events.filter(F.col("ts").between(lo, hi))
-        deduped = ev.dedupe_events(window.select(*EVENT_COLUMNS))
-        records = ss.build_session_records(ev.sessionize(deduped, closed), closed, spells, config)
-        keyed = records.join(
-            closed.select("session_id", "character", "session_start"), ["character", "session_start"]
-        ).select(*records.columns, "session_id")
-        keyed.sortWithinPartitions("session_start").write.mode("overwrite").parquet(f"{root}/emitted/{part}")
+        horizon = F.lit(newest - lateness)
+        closed = ev.closed_sessions(events).where(F.col("session_end") <= horizon)
+        closed = persist_table(closed, f"{root}/closed/{part}")
+        records = ss.build_session_records(ev.sessionize(events, closed), closed, spells, config)
+        records.write.mode("overwrite").parquet(f"{root}/emitted/{part}")
+        _still_open(events, horizon).write.mode("overwrite").parquet(f"{root}/open/{part}")
 
     return run
 
@@ -104,12 +93,11 @@ def run_session_stream(
     root: str,
     checkpoint: str,
     lateness: dt.timedelta = dt.timedelta(hours=6),
-    lookback: dt.timedelta = dt.timedelta(days=7),
     config: TrackerConfig = DEFAULT,
     once: bool = True,
 ) -> None:
     """Start (and with ``once``, drain) the live session builder over an event stream."""
-    batch_fn = session_batch(spells, root, lateness, lookback, config)
+    batch_fn = session_batch(spells, root, lateness, config)
     writer = events.writeStream.foreachBatch(batch_fn).option(
         "checkpointLocation", checkpoint
     )
@@ -123,4 +111,4 @@ def emitted_sessions(spark: SparkSession, root: str) -> DataFrame:
     stored = read_parquet_if_exists(spark, f"{root}/emitted")
     if stored is None:
         raise FileNotFoundError(f"no sessions emitted under {root}")
-    return stored.drop("batch_id", "session_id", "session_start")
+    return stored.drop("batch_id", "session_start")

@@ -17,19 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from questline.schemas import TABLE_SCHEMAS
+from questline.sources.tables import table_stream_path
 
 
 def folder_stream(
     spark: SparkSession,
     folder: str,
     schema: T.StructType,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New Parquet files under ``folder`` as a stream, read with ``schema``."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # Sub-folders named key=value add partition columns; keep the declared ones only.
@@ -39,8 +37,8 @@ def folder_stream(
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One input table of ``tables_dir`` read as a stream with its declared schema."""
-    return folder_stream(spark, tables_dir, TABLE_SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """One input table of ``tables_dir``, a file or a folder of files, as a stream with its declared schema."""
+    return folder_stream(spark, table_stream_path(tables_dir, name), TABLE_SCHEMAS[name], max_files_per_trigger)
 
 
 def run_append(df: DataFrame, out: str, checkpoint: str, once: bool = True) -> None:

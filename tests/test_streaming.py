@@ -35,12 +35,12 @@ def test_character_totals_stream_equals_batch(spark, sf001, scratch):
     for p in all_parts[:3]:
         spark.read.parquet(f"{scratch}/all/{p}").write.parquet(f"{incoming}/{p}")
     stream = stream_sources.folder_stream(spark, incoming, SESSION_RECORDS, max_files_per_trigger=1)
-    stream_sources.run_update(live.character_totals(stream), out, ckpt)
+    stream_sources.run_update(live.newest_sessions(stream), out, ckpt)
     for p in all_parts[3:]:
         spark.read.parquet(f"{scratch}/all/{p}").write.parquet(f"{incoming}/{p}")
     restarted = stream_sources.folder_stream(spark, incoming, SESSION_RECORDS, max_files_per_trigger=2)
-    stream_sources.run_update(live.character_totals(restarted), out, ckpt)
-    result = stream_sources.latest_per_key(spark, out, ["character"])
+    stream_sources.run_update(live.newest_sessions(restarted), out, ckpt)
+    result = live.character_totals(stream_sources.latest_per_key(spark, out, ["character", "date"]))
     problem = diff(result, duck(sf001), records_sql.CHARACTER_TOTALS)
     assert problem is None, problem
 
