@@ -19,6 +19,7 @@ from questline.config import DEFAULT
 from questline.operators import dimensions as dims
 from questline.operators import event_audits as audits
 from questline.operators import events as ev
+from questline.operators import reconciliation
 from questline.operators import records as rec
 from questline.operators import sessions as ss
 from questline.plans import export, refresh_run, reports, warehouse
@@ -326,6 +327,17 @@ def kill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.kill_leaderboard(ss.session_kill_counts(sess, sessions))
 
 
+def session_spell_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the client's saved spell counts differ from the event log."""
+    sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT], ["subevent", "source_name", "spell_name"])
+    return reconciliation.spell_reconciliation(sess, sessions, tables.read_table(spark, tables_dir, "session_saves"))
+
+
+def zone_level_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its time each character spends in zones made for its level."""
+    return reconciliation.zone_level_fit(_current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir))
+
+
 # Uploaded session files, the warehouse and the exports.  These jobs write
 # under ``output_root(spark)``, each run in its own folder.
 

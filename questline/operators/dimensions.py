@@ -24,6 +24,12 @@ def tracked_spells(spell_catalog: DataFrame, names: tuple[str, ...]) -> DataFram
     return spell_catalog.filter(F.col("spell_name").isin(list(names))).select("spell_id", "spell_name")
 
 
+def zone_levels(zone_catalog: DataFrame) -> DataFrame:
+    """The level ranges (``levels``: ``low``, ``high``) of every zone name (column ``known_zone``)."""
+    span = F.struct(F.col("min_level").alias("low"), F.col("max_level").alias("high"))
+    return zone_catalog.groupBy(F.col("zone_name").alias("known_zone")).agg(F.collect_set(span).alias("levels"))
+
+
 def not_in(df: DataFrame, column: str, names: DataFrame, name_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals no ``names[name_column]``; neither column holds nulls."""
     return df.join(names.select(F.col(name_column).alias(column)), column, "left_anti").select(*df.columns)

@@ -89,7 +89,8 @@ held AS (
     FROM sess WHERE event = 'TARGET_CHANGED' OR ({OWN_KILL})
 ),
 kills AS (
-    SELECT event_id, session_id, character, session_start, h.g AS target_guid, h.c AS target_class,
+    SELECT event_id, session_id, character, session_start, h.g AS target_guid,
+           CASE WHEN h.g IS NOT NULL THEN h.c END AS target_class,
            coalesce(h.g = dest_guid AND h.c IN ('elite', 'rareelite'), false) AS is_elite
     FROM held WHERE {OWN_KILL}
 ),

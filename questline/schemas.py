@@ -100,6 +100,14 @@ SESSION_FILES = _schema(
     ("body", S),
 )
 
+SESSION_SAVES = _schema(
+    ("save_id", L),
+    ("character", S),
+    ("date", S),
+    ("spellCombatCount", T.MapType(S, I)),
+    ("saved_at", TS_NTZ),
+)
+
 SPELL_CATALOG = _schema(("spell_id", I), ("spell_name", S), ("spell_kind", S), ("spell_rank", I))
 
 ZONE_CATALOG = _schema(
@@ -110,6 +118,7 @@ TABLE_SCHEMAS = {
     "game_events": GAME_EVENTS,
     "session_records": SESSION_RECORDS,
     "session_files": SESSION_FILES,
+    "session_saves": SESSION_SAVES,
     "spell_catalog": SPELL_CATALOG,
     "zone_catalog": ZONE_CATALOG,
 }

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("game_events", "session_records", "session_files", "spell_catalog", "zone_catalog")
+TABLES = ("game_events", "session_records", "session_files", "session_saves", "spell_catalog", "zone_catalog")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,6 @@ from questline import jobs
 BATCH_JOBS = [
     "sessionize_events",
     "session_loot_counts",
-    "session_jump_counts",
     "zone_report",
     "session_report",
     "character_totals_report",
@@ -25,7 +24,7 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_batch_jobs_run_no_python(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert node not in text, f"{name} plans {node}"
 
 

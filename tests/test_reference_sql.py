@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck
 from questline import jobs
-from questline.operators import events_sql, records_sql
+from questline.operators import events_sql, reconciliation_sql, records_sql
 from questline.plans import reports_sql
 
 CASES = {
@@ -36,6 +36,8 @@ CASES = {
     "zone_transition_counts": events_sql.ZONE_TRANSITION_COUNTS,
     "top_looted_items": events_sql.TOP_LOOTED_ITEMS,
     "kill_leaderboard": events_sql.KILL_LEADERBOARD,
+    "session_spell_reconciliation": reconciliation_sql.SPELL_RECONCILIATION,
+    "zone_level_fit": reconciliation_sql.ZONE_LEVEL_FIT,
     "map_text_roundtrip": records_sql.MAP_TEXT_ROUNDTRIP,
     "flatten_session_records": records_sql.FLATTEN_SESSION_RECORDS,
     "zone_duration_rows": records_sql.ZONE_DURATION_ROWS,
