@@ -40,7 +40,9 @@ def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """The ``line`` hashes that at least ``least_sites`` sites show."""
     estimates = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites")
-    ).where(F.col("sites") >= least_sites * (1 - NEAR))
+    )
+    # Saved first: a join with a table that stands alone can split a line that is in very many documents.
+    estimates = checkpointed(estimates.where(F.col("sites") >= least_sites * (1 - NEAR)))
     near = F.col("sites") <= least_sites * (1 + NEAR)
     counted = (
         lines.join(estimates.where(near), "line", "left_semi")
@@ -56,7 +58,6 @@ def remove_site_lines(
 ) -> DataFrame:
     """``documents`` with boilerplate lines taken out of ``text``, and ``removed_lines``, their number."""
     lines = text_lines(documents, site)
-    # Saved first: a join with a table that stands alone can split a line that is in very many documents.
     widespread = checkpointed(widespread_lines(lines, least_sites))
     found = (
         lines.join(widespread, "line", "left_semi")
