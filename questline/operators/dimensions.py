@@ -31,5 +31,13 @@ def zone_levels(zone_catalog: DataFrame) -> DataFrame:
 
 
 def not_in(df: DataFrame, column: str, names: DataFrame, name_column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` equals no ``names[name_column]``; neither column holds nulls."""
-    return df.join(names.select(F.col(name_column).alias(column)), column, "left_anti").select(*df.columns)
+    """Rows of ``df`` whose ``column`` is NOT IN ``names[name_column]``, with SQL semantics.
+
+    A null on either side makes the comparison unknown, so a null name in the
+    set removes every row and a null in ``column`` qualifies only for an empty
+    set.  Both are told from a table of two rows at most, so the names
+    themselves are joined by key, whatever their number.
+    """
+    others = df.join(names.select(F.col(name_column).alias(column)), column, "left_anti").select(*df.columns)
+    kinds = names.select(F.col(name_column).isNull().alias("_null_name")).distinct()
+    return others.join(kinds, F.col("_null_name") | F.col(column).isNull(), "left_anti")

@@ -146,7 +146,7 @@ def test_full_run_exports_reports(spark, scratch, files, zone_catalog):
         "character_name string, zone_name string, zone_duration_seconds long, zone_duration_text string",
     ).collect()
     assert [(r["zone_name"], r["zone_duration_seconds"]) for r in back] == [("Vanilshade Reach", 600), ("Gate: North", 200)]
-    backups = {r["dataset"]: r["row_count"] for r in warehouse.backup_staging(spark, root, f"{root}/backups/again").collect()}
+    backups = {r["dataset"]: r["row_count"] for r in warehouse.backup_staging(spark, f"{root}/runs/r1", f"{root}/backups/again").collect()}
     assert backups == {"Sessions": 2, "ZoneDurations": 6, "Dungeons": 1, "CombatSpells": 1, "professionSpells": 0}
     rerun = refresh_run.run_full_refresh(spark, files, zone_catalog, root, run_id="r2").collect()
     assert {r["report"]: r["row_count"] for r in rerun} == {r["report"]: r["row_count"] for r in manifest}
