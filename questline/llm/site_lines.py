@@ -24,6 +24,8 @@ from questline.plans.storage import checkpointed
 SKETCH_SIZE = 12
 #: Estimates this close to the threshold are counted exactly: six standard errors.
 NEAR = 0.1
+#: Tasks over which the rows of each line are spread when lines are looked up.
+SPREAD = 16
 
 
 def text_lines(documents: DataFrame, site: str) -> DataFrame:
@@ -36,16 +38,23 @@ def text_lines(documents: DataFrame, site: str) -> DataFrame:
     return lines.where("text != ''").select("doc_id", "site", "position", F.xxhash64("text").alias("line"))
 
 
+def rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``line`` is in ``chosen``; a very frequent line is spread over tasks."""
+    parts = chosen.select("line", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    part = F.pmod(F.hash("doc_id", "position"), F.lit(SPREAD))
+    return lines.withColumn("part", part).join(parts, ["line", "part"], "left_semi").drop("part")
+
+
 def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     """The ``line`` hashes that at least ``least_sites`` sites show."""
     estimates = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE))).alias("sites")
     )
-    # Saved first: a join with a table that stands alone can split a line that is in very many documents.
+    # Saved first, as it is read twice.
     estimates = checkpointed(estimates.where(F.col("sites") >= least_sites * (1 - NEAR)))
     near = F.col("sites") <= least_sites * (1 + NEAR)
     counted = (
-        lines.join(estimates.where(near), "line", "left_semi")
+        rows_of(lines, estimates.where(near))
         .groupBy("line")
         .agg(F.countDistinct("site").alias("sites"))
         .where(F.col("sites") >= least_sites)
@@ -60,7 +69,7 @@ def remove_site_lines(
     lines = text_lines(documents, site)
     widespread = checkpointed(widespread_lines(lines, least_sites))
     found = (
-        lines.join(widespread, "line", "left_semi")
+        rows_of(lines, widespread)
         .groupBy(F.col("doc_id").alias("_lines_of"))
         .agg(F.collect_set("position").alias("_positions"))
     )
