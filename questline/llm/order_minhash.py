@@ -136,6 +136,8 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("leader"))
         .select("key", (-F.col("leader.id")).alias("other"))
     )
+    # Saved first: a join with a table that stands alone can split a large group.
+    leaders = checkpointed(leaders)
     small = members.where(F.col("size") <= SMALL_GROUP)
     others = small.select("key", F.col("id").alias("other"))
     pairs = members.where(F.col("size") > SMALL_GROUP).join(leaders, "key").where("id != other")
