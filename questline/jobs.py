@@ -19,10 +19,10 @@ from questline.config import DEFAULT
 from questline.operators import dimensions as dims
 from questline.operators import event_audits as audits
 from questline.operators import events as ev
-from questline.operators import reconciliation
+from questline.operators import progress, reconciliation
 from questline.operators import records as rec
 from questline.operators import sessions as ss
-from questline.plans import export, refresh_run, reports, warehouse
+from questline.plans import export, incremental, refresh_run, reports, warehouse
 from questline.plans.storage import new_run_id, output_root, persist_table
 from questline.sources import session_files as sf
 from questline.sources import tables
@@ -159,6 +159,13 @@ def character_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.character_totals_report(_current(spark, tables_dir), DEFAULT)
 
 
+def character_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals of each character over its adventure days."""
+    # Written once: the zones and the totals must number the same records alike.
+    path = f"{_root(spark, 'character_journey')}/{new_run_id()}/current"
+    return reports.character_journey(persist_table(_current(spark, tables_dir), path), DEFAULT)
+
+
 def report_by_name(spark: SparkSession, tables_dir: str, name: str = "zones") -> DataFrame:
     return reports.report_by_name(
         name, _current(spark, tables_dir), tables.read_zone_catalog(spark, tables_dir), DEFAULT
@@ -327,6 +334,33 @@ def kill_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.kill_leaderboard(ss.session_kill_counts(sess, sessions))
 
 
+def level_pace_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play time that each character needed to reach each level."""
+    sess, sessions = _sessionized(spark, tables_dir, [ev.LEVEL_UP], ())
+    return progress.level_pace(sess, sessions)
+
+
+def dungeon_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dungeon run with its length and kills."""
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.COMBAT, ev.TARGET, ev.ZONE_CHANGE], KILL_COLUMNS)
+    return progress.dungeon_runs(sess, tables.read_zone_catalog(spark, tables_dir))
+
+
+def recover_lost_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild sessions without a logout and add them, marked as recovered, to a session history."""
+    root = _root(spark, "recover_lost_sessions")
+    work = f"{root}/{new_run_id()}"
+    events = tables.read_events(spark, tables_dir)
+    lost = persist_table(ev.lost_sessions(ev.events_for(events, [], ()), events), f"{work}/sessions")
+    sess = ev.sessionize(ev.events_for(events, None, (*KILL_COLUMNS, "message")), lost)
+    sess = persist_table(sess, f"{work}/events", ["event"])
+    found = persist_table(progress.lost_session_records(sess, lost), f"{work}/recovered")
+    warehouse.append_new_sessions(
+        spark, f"{root}/{_source_id(tables_dir)}/history", found.withColumn("recovered", F.lit(True))
+    )
+    return found
+
+
 def session_spell_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the client's saved spell counts differ from the event log."""
     sess, sessions = _sessionized(spark, tables_dir, [ev.COMBAT], ["subevent", "source_name", "spell_name"])
@@ -370,6 +404,11 @@ def _root(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}"
 
 
+def _source_id(tables_dir: str) -> str:
+    """One history per source folder: rerunning over the same log adds nothing."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def parse_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads = sf.parse_uploads(tables.read_session_files(spark, tables_dir))
     return sf.parse_session_files(uploads).select(*PARSED_RECORD_COLUMNS)
@@ -409,6 +448,27 @@ def backup_staging_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.backup_staging(spark, f"{root}/runs/{run_id}", f"{root}/backups/{run_id}")
 
 
+def restore_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back up the staging tables, then rebuild production from that backup alone."""
+    root, run_id = _root(spark, "restore_from_backup"), new_run_id()
+    refresh_run.ingest_uploads(
+        spark,
+        tables.read_session_files(spark, tables_dir),
+        tables.read_zone_catalog(spark, tables_dir),
+        root,
+        run_id,
+    )
+    backup = f"{root}/backups/{run_id}"
+    warehouse.backup_staging(spark, f"{root}/runs/{run_id}", backup)
+    return warehouse.restore_from_backup(spark, backup, root, run_id)
+
+
+def incremental_upload_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load what each upload adds or changes against the account's previous upload."""
+    root = f"{_root(spark, 'incremental_upload_load')}/{new_run_id()}"
+    return incremental.load_changes(spark, tables.read_session_files(spark, tables_dir), root)
+
+
 def refresh_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, run_id = _root(spark, "refresh_production"), new_run_id()
     # Written once, so that all tables hold the same version of every session.
@@ -442,10 +502,8 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = _session_records(spark, tables_dir, "append_session_log")
-    # One history per source folder: rerunning over the same log adds nothing.
-    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     history = warehouse.append_new_sessions(
-        spark, f"{_root(spark, 'append_session_log')}/{source}/history", built
+        spark, f"{_root(spark, 'append_session_log')}/{_source_id(tables_dir)}/history", built
     )
     return history.select("character", "date", "sessionDuration")
 

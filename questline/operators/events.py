@@ -78,14 +78,8 @@ def events_for(
     return dedupe_events(src.select(*wanted, "received_at"), wanted)
 
 
-def closed_sessions(events: DataFrame) -> DataFrame:
-    """One row per closed session, from de-duplicated events.
-
-    Columns: ``session_id`` (the login's event id), ``character``,
-    ``session_start``/``start_seq`` (the login), ``session_end``/``end_seq``
-    (the closing logout), ``start_level``, ``login_zone``, ``login_money``,
-    ``logout_money`` and ``logout_event_id``.
-    """
+def _logins(events: DataFrame) -> DataFrame:
+    """Each login with ``_next``, the character's next login or logout (null if none)."""
     markers = events.filter(F.col("event").isin(LOGIN, LOGOUT)).select(
         "event_id",
         "character",
@@ -114,8 +108,18 @@ def closed_sessions(events: DataFrame) -> DataFrame:
     paired = ordered.join(
         carried, (F.col("character") == F.col("_c")) & (F.col("_day") == F.col("_d")), "left"
     ).withColumn("_next", F.coalesce(F.col("_next"), F.col("_carry")))
-    closed = paired.filter((F.col("event") == LOGIN) & (F.col("_next.event") == LOGOUT))
-    return closed.select(
+    return paired.filter(F.col("event") == LOGIN)
+
+
+def closed_sessions(events: DataFrame) -> DataFrame:
+    """One row per closed session, from de-duplicated events.
+
+    Columns: ``session_id`` (the login's event id), ``character``,
+    ``session_start``/``start_seq`` (the login), ``session_end``/``end_seq``
+    (the closing logout), ``start_level``, ``login_zone``, ``login_money``,
+    ``logout_money`` and ``logout_event_id``.
+    """
+    return _logins(events).filter(F.col("_next.event") == LOGOUT).select(
         F.col("event_id").alias("session_id"),
         "character",
         F.col("ts").alias("session_start"),
@@ -130,6 +134,30 @@ def closed_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def lost_sessions(events: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per session without a logout, with the columns of :func:`closed_sessions`.
+
+    Such a session reaches up to the character's next login or, without one,
+    to the character's last event in ``log``.  Its logout columns are null.
+    """
+    last = log.groupBy(F.col("character").alias("_who")).agg(F.max("ts").alias("_last"))
+    lost = _logins(events).filter(F.col("_next").isNull() | (F.col("_next.event") == LOGIN))
+    none = F.lit(None).cast("long")
+    return lost.join(last, F.col("character") == F.col("_who"), "left").select(
+        F.col("event_id").alias("session_id"),
+        "character",
+        F.col("ts").alias("session_start"),
+        F.col("seq").alias("start_seq"),
+        F.coalesce("_next.ts", "_last").alias("session_end"),
+        F.coalesce(F.col("_next.seq") - 1, F.lit(2**63 - 1)).alias("end_seq"),
+        F.col("level").alias("start_level"),
+        F.col("zone").alias("login_zone"),
+        F.col("money_copper").alias("login_money"),
+        none.alias("logout_money"),
+        none.alias("logout_event_id"),
+    )
+
+
 def sessionize(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Events that fall inside a closed session, with ``session_id`` and ``session_start``.
 

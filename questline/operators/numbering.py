@@ -1,4 +1,4 @@
-"""Gap-free ordinals (1..n) within a group, computed without one task per group.
+"""Gap-free ordinals (1..n) and running sums within a group, computed without one task per group.
 
 ``row_number().over(Window.partitionBy(g).orderBy(o))`` sends every row of a
 group to one task, so a character holding a third of all rows would be
@@ -46,3 +46,38 @@ def ordinal_within(
     return joined.withColumn(name, (F.row_number().over(inside) + F.col("_offset")).cast("long")).drop(
         "_bucket", "_offset"
     )
+
+
+def running_sums(
+    df: DataFrame, group_col: str, order_cols: list[Column], bucket: Column, sums: dict[str, str]
+) -> DataFrame:
+    """Add running sums within ``group_col`` by ``order_cols``, each row included.
+
+    ``sums`` maps the new columns to the columns they sum; nulls are skipped,
+    and a sum of nothing but nulls is null.  ``bucket`` is as in
+    :func:`ordinal_within`.
+    """
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(group_col, "_bucket").agg(*[F.sum(c).alias(f"_in_{name}") for name, c in sums.items()])
+    earlier = Window.partitionBy(group_col).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        F.col(group_col).alias("_g"),
+        F.col("_bucket").alias("_b"),
+        *[F.sum(f"_in_{name}").over(earlier).alias(f"_before_{name}") for name in sums],
+    )
+    joined = b.join(
+        offsets, F.col(group_col).eqNullSafe(F.col("_g")) & F.col("_bucket").eqNullSafe(F.col("_b")), "inner"
+    )
+    inside = Window.partitionBy(group_col, "_bucket").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    here = {name: F.sum(c).over(inside) for name, c in sums.items()}
+    return joined.select(
+        *df.columns,
+        *[
+            F.coalesce(F.col(f"_before_{name}") + value, F.col(f"_before_{name}"), value).alias(name)
+            for name, value in here.items()
+        ],
+    )

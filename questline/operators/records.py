@@ -176,8 +176,8 @@ def herb_count_fallback(current: DataFrame) -> DataFrame:
     )
 
 
-def build_session_fact(current: DataFrame) -> DataFrame:
-    """The typed session fact table, one row per current record."""
+def build_session_fact(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The typed session fact table, one row per current record; ``keep`` adds columns of the record."""
     shadow, demons = spell_totals(F.col("spellCombatCount"))
     return current.select(
         F.col("character").alias("character_name"),
@@ -195,6 +195,7 @@ def build_session_fact(current: DataFrame) -> DataFrame:
         F.col("alchemyCreations").alias("alchemy_creations"),
         F.col("herbGathering").alias("herbs_gathered"),
         F.col("jumpCount").alias("jump_count"),
+        *keep,
     )
 
 

@@ -98,6 +98,8 @@ def kill_target_asof(sess: DataFrame, config: TrackerConfig = DEFAULT) -> DataFr
         "session_id",
         "character",
         "session_start",
+        "ts",
+        "seq",
         target_guid.alias("target_guid"),
         F.when(target_guid.isNotNull(), target_class).alias("target_class"),
         F.coalesce(is_elite, F.lit(False)).alias("is_elite"),

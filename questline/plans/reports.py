@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from questline.config import DEFAULT, TIME_FORMAT, TrackerConfig
 from questline.functions.text import duration_text
 from questline.operators.dimensions import dungeon_names, not_in
-from questline.operators.numbering import ordinal_within
+from questline.operators.numbering import ordinal_within, running_sums
 from questline.operators.records import (
     build_session_fact,
     filter_character,
@@ -31,25 +31,32 @@ def gold_masked(column: str, config: TrackerConfig = DEFAULT) -> Column:
     return F.when(F.col("session_date_time") > cutoff, F.col(column)).otherwise(F.lit(0.0))
 
 
-def qualifying_sessions(current: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
+def qualifying_sessions(
+    current: DataFrame, config: TrackerConfig = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Fact rows of qualifying sessions; ``herbs_gathered`` already falls back to the
     older profession-map count (and may still be null)."""
     kept = qualifying(filter_character(current, "character", config.character), config)
     herbs = herb_count(F.col("herbGathering"), F.col("spellProfessionCount"), None).cast("int")
-    return build_session_fact(kept.withColumn("herbGathering", herbs))
+    return build_session_fact(kept.withColumn("herbGathering", herbs), keep)
 
 
-def session_report(current: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
-    """One row per qualifying session, numbered 1..n per character by start time."""
-    rows = qualifying_sessions(current, config)
-    numbered = ordinal_within(
-        rows,
+def numbered_sessions(
+    current: DataFrame, config: TrackerConfig = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Qualifying sessions with ``adventure_day``, 1..n per character by start time (then by its text)."""
+    return ordinal_within(
+        qualifying_sessions(current, config, ("date", *keep)),
         "character_name",
-        [F.col("session_date_time")],
+        [F.col("session_date_time"), F.col("date")],
         F.to_date("session_date_time"),
         "adventure_day",
     )
-    return numbered.select(
+
+
+def session_report(current: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
+    """One row per qualifying session, numbered 1..n per character by start time."""
+    return numbered_sessions(current, config).select(
         "character_name",
         "adventure_day",
         "session_date_time",
@@ -75,6 +82,34 @@ def adventure_day_numbering(current: DataFrame, config: TrackerConfig = DEFAULT)
     return session_report(current, config).select("character_name", "session_date_time", "adventure_day")
 
 
+def character_journey(current: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
+    """Each character's progress up to every adventure day: running totals and zones discovered.
+
+    A zone counts from the first day whose record names it.
+    """
+    rows = numbered_sessions(current, config, ("zoneDurations",))
+    day = ["character_name", "adventure_day"]
+    zones = rows.select(*day, F.explode(F.map_keys("zoneDurations")).alias("zone")).where("zone != ''")
+    discovered = zones.groupBy("character_name", "zone").agg(F.min("adventure_day").alias("adventure_day"))
+    discovered = discovered.groupBy(*day).agg(F.count("*").alias("new_zones"))
+    days = rows.join(discovered, day, "left").withColumn("new_zones", F.coalesce("new_zones", F.lit(0)))
+    sums = {
+        "levels": "levels_gained",
+        "play_seconds": "session_duration_seconds",
+        "total_monster_kills": "monster_kills",
+        "total_quests_completed": "quests_completed",
+        "total_shadow_bolts_casts": "shadow_bolts_casts",
+        "total_demons_summoned": "demons_summoned",
+        "zones_discovered": "new_zones",
+    }
+    summed = running_sums(
+        days, "character_name", [F.col("adventure_day")], F.floor(F.col("adventure_day") / 1000), sums
+    )
+    return summed.select(
+        *day, "session_date_time", (F.col("levels") + 1).cast("long").alias("character_level"), *list(sums)[1:]
+    )
+
+
 def character_totals_report(current: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
     """Lifetime totals per character over qualifying sessions.
 

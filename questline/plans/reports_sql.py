@@ -42,6 +42,32 @@ SELECT character_name, session_date_time,
 FROM rows
 """
 
+CHARACTER_JOURNEY = f"""
+{_QUALIFYING.strip()},
+days AS (
+    SELECT *, row_number() OVER (PARTITION BY character_name ORDER BY session_date_time) AS adventure_day FROM rows
+),
+zones AS (
+    SELECT d.character_name, d.adventure_day, unnest(map_keys(c.zoneDurations)) AS zone
+    FROM days d JOIN current c ON c.character = d.character_name
+     AND try_strptime(c.date, '%Y-%m-%d %H:%M:%S') = d.session_date_time
+),
+discovered AS (
+    SELECT character_name, zone, min(adventure_day) AS first_day FROM zones WHERE zone != '' GROUP BY ALL
+)
+SELECT character_name, adventure_day, session_date_time,
+       CAST(1 + sum(levels_gained) OVER w AS BIGINT) AS character_level,
+       CAST(sum(session_duration_seconds) OVER w AS BIGINT) AS play_seconds,
+       CAST(sum(monster_kills) OVER w AS BIGINT) AS total_monster_kills,
+       CAST(sum(quests_completed) OVER w AS BIGINT) AS total_quests_completed,
+       CAST(sum(shadow_bolts_casts) OVER w AS BIGINT) AS total_shadow_bolts_casts,
+       CAST(sum(demons_summoned) OVER w AS BIGINT) AS total_demons_summoned,
+       (SELECT count(*) FROM discovered z
+        WHERE z.character_name = days.character_name AND z.first_day <= days.adventure_day) AS zones_discovered
+FROM days
+WINDOW w AS (PARTITION BY character_name ORDER BY adventure_day)
+"""
+
 CHARACTER_TOTALS_REPORT = f"""
 {_QUALIFYING.strip()},
 totals AS (

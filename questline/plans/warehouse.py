@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from questline.functions.text import text_to_map
 from questline.functions.time import parse_time
 from questline.operators import records as rec
 from questline.operators.dimensions import dungeon_names
-from questline.plans.storage import read_parquet_if_exists, write_counted
+from questline.plans.storage import persist_table, read_parquet_if_exists, write_counted
 from questline.schemas import (
     PRODUCTION_TABLES,
     REFRESH_LOG,
@@ -205,6 +206,30 @@ def refresh_production(
     return spark.createDataFrame([(name, counts[name]) for name in REPORTED_TABLES], schema)
 
 
+def restore_from_backup(spark: SparkSession, backup_root: str, root: str, run_id: str) -> DataFrame:
+    """Reload all production tables from the backed-up staging tables alone; returns ``session_data``.
+
+    The backup holds every uploaded copy of a session; one of them is kept, for
+    all tables.
+    """
+
+    def dataset(name: str) -> DataFrame:
+        return spark.read.schema(STAGING_SCHEMAS[name]).parquet(f"{backup_root}/{STAGING_NAMES[name]}")
+
+    sessions = rec.keyed_records(dataset("sessions")).dropDuplicates(list(rec.KEY)).withColumns(
+        {
+            "zoneDurations": text_to_map("zoneDurations"),
+            "spellCombatCount": text_to_map("spellCombatCount", T.IntegerType()),
+            "spellProfessionCount": text_to_map("spellProfessionCount", T.IntegerType()),
+        }
+    )
+    # Written once, so that all tables hold the same copy of every session.
+    kept = persist_table(sessions, f"{root}/runs/{run_id}/restored")
+    dungeons = dataset("dungeons").select(F.col("zone").alias("zone_name"), F.lit("dungeon").alias("zone_type"))
+    publish_tables(spark, production_tables(kept, dungeons), root, run_id)
+    return read_production(spark, root, "session_data")
+
+
 # Session history kept by (character, date), stored by month of the login
 # text.  Each merge rewrites only the months its batch touches, as a new
 # version of those months; a manifest row per (month, version) commits them.

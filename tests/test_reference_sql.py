@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck
 from questline import jobs
-from questline.operators import events_sql, reconciliation_sql, records_sql
+from questline.operators import events_sql, progress_sql, reconciliation_sql, records_sql
 from questline.plans import reports_sql
 
 CASES = {
@@ -38,6 +38,10 @@ CASES = {
     "kill_leaderboard": events_sql.KILL_LEADERBOARD,
     "session_spell_reconciliation": reconciliation_sql.SPELL_RECONCILIATION,
     "zone_level_fit": reconciliation_sql.ZONE_LEVEL_FIT,
+    "level_pace_report": progress_sql.LEVEL_PACE,
+    "dungeon_run_log": progress_sql.DUNGEON_RUNS,
+    "recover_lost_sessions": progress_sql.RECOVERED_SESSIONS,
+    "character_journey": reports_sql.CHARACTER_JOURNEY,
     "map_text_roundtrip": records_sql.MAP_TEXT_ROUNDTRIP,
     "flatten_session_records": records_sql.FLATTEN_SESSION_RECORDS,
     "zone_duration_rows": records_sql.ZONE_DURATION_ROWS,
