@@ -11,9 +11,11 @@ aligned runs over the number of different ones; at 0.8 a pair shares at least on
 of twelve sketches with a chance of 99.98 percent.
 
 Texts with the same words are one candidate.  In a large group of texts with the
-same sketch, each is compared with the group's most central text; texts that
-share two or four sketches in a row meet again in smaller groups, so that no group
-is ever paired up in full.
+same sketch, each is compared with the group's most central text first; texts that
+share two or four sketches in a row meet again in smaller groups.  Where a group
+has texts that end up in another class than its central text, such as pages that
+fill in one template, these are matched with the whole group by their rarest runs:
+two texts of the wanted similarity always have one of them in common.
 
 Documents linked directly or through others form a class, named by its smallest
 id.  Documents without words (or with null text) are classes of their own.
@@ -42,6 +44,10 @@ KEY_SKETCHES = (1, 2, 4)
 SMALL_GROUP = 12
 POSITION_BITS = np.uint64(24)
 LAST = np.uint64(2**64 - 1)
+#: At most so many runs are told apart by how common they are.
+COMMON_RUNS = 1 << 20
+#: 64-bit words that hold the parities of a text's runs.
+PARITY_WORDS = 4
 
 
 def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,8 +129,16 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sketch, "doc_id bigint, words string, groups array<bigint>")
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts (``id``, ``groups``) to compare."""
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``id`` and ``other`` once, as ``a`` < ``b``."""
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def candidate_pairs(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` of texts (``id``, ``groups``) to compare first, and the members of large groups.
+
+    Members come as ``id`` and ``other``, the central text of a group.
+    """
     members = sketched.select("id", F.explode("groups").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(members.join(sizes, "key"))
@@ -140,9 +154,93 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     leaders = checkpointed(leaders)
     small = members.where(F.col("size") <= SMALL_GROUP)
     others = small.select("key", F.col("id").alias("other"))
-    pairs = members.where(F.col("size") > SMALL_GROUP).join(leaders, "key").where("id != other")
-    pairs = pairs.select("id", "other").unionByName(small.join(others, "key").where("id < other").select("id", "other"))
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    led = checkpointed(members.where(F.col("size") > SMALL_GROUP).join(leaders, "key").select("id", "other").distinct())
+    within = small.join(others, "key").where("id < other").select("id", "other")
+    return ordered_pairs(led.where("id != other").unionByName(within)), led
+
+
+def unsettled_texts(led: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of large groups that have texts outside their central text's class.
+
+    ``id``, ``class_id`` and ``apart``: whether the text itself is in another class than a central text.
+    """
+    central = classes.select(F.col("id").alias("other"), F.col("component_id").alias("central_id"))
+    found = led.join(classes, "id", "left").join(central, "other", "left").select(
+        "id", "other", F.coalesce("component_id", "id").alias("class_id"), F.coalesce("central_id", "other").alias("central_id")
+    )
+    found = checkpointed(found.withColumn("apart", F.col("class_id") != F.col("central_id")))
+    divided = found.where("apart").select("other").distinct()
+    return found.join(divided, "other", "left_semi").groupBy("id", "class_id").agg(F.max("apart").alias("apart"))
+
+
+def rare_run_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ``texts`` in different classes, at least one ``apart``, that may be as similar as ``least``.
+
+    All texts order their runs alike, rare ones first.  What follows the first run
+    that two texts share bounds how many they share, so it must come early in both.
+    Each run flips one of 256 bits of its text; bits that differ bound from below how
+    many runs do.
+    """
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_slices(batches, "text"):
+            runs, counts = np.unique(word_runs(data, offsets)[0], return_counts=True)
+            runs, counts = runs[counts > 1], counts[counts > 1]
+            yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": counts.astype(np.int64)})
+
+    # The order decides how many pairs are compared, not which are found, so estimates will do.
+    counted = checkpointed(texts.mapInArrow(repeated, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")))
+    everything = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = counted.where(F.col("n") > max(SMALL_GROUP, everything / COMMON_RUNS)).toPandas().sort_values("run")
+    shared = texts.sparkSession.sparkContext.broadcast((common["run"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+
+    def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, numbers = shared.value
+        for part, data, offsets in text_slices(batches, "text"):
+            runs, bounds = word_runs(data, offsets)
+            sizes = np.diff(bounds)
+            bits = 64 * PARITY_WORDS
+            flipped = np.repeat(np.arange(len(sizes)), sizes) * bits + (runs >> np.uint64(8)).astype(np.int64) % bits
+            odd = np.bincount(flipped, minlength=len(sizes) * bits).astype(np.uint8).reshape(-1, bits) & 1
+            parities = np.packbits(odd, axis=1).view(np.int64)
+            runs = runs.view(np.int64)
+            rank = np.zeros(len(runs), np.int64)
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+                rank = np.where(keys[at] == runs, numbers[at], 0)
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            runs = runs[np.lexsort((runs, rank, rows))]
+            left = np.repeat(bounds[1:], sizes) - np.arange(len(runs))
+            early = left >= least * sizes[rows] - 1e-6
+            rows = rows[early]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(rows)) for c in ("id", "class_id", "apart")),
+                 pa.array(runs[early]), pa.array(sizes[rows].astype(np.int64)), pa.array(left[early].astype(np.int64)),
+                 *(pa.array(parities[rows, i]) for i in range(PARITY_WORDS))],
+                ["id", "class_id", "apart", "run", "size", "left", *parity],
+            )
+
+    parity = [f"parity{i}" for i in range(PARITY_WORDS)]
+    columns = "id bigint, class_id bigint, apart boolean, run bigint, size bigint, left bigint"
+    columns += "".join(f", {name} bigint" for name in parity)
+    # Saved first: a join of tables that stand alone can split a frequent run.
+    longer = checkpointed(texts.mapInArrow(first_runs, columns))
+    share = least / (1 + least)
+    # The shorter text of a pair has the run earlier still.
+    shorter = longer.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).select(
+        "run", *[F.col(c).alias(f"{c}_s") for c in ("id", "class_id", "apart", "size", "left", *parity)]
+    )
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_s"))) for c in parity), F.lit(0))
+    both = shorter.join(
+        longer,
+        (shorter["run"] == longer["run"])
+        & (F.col("size_s") <= F.col("size"))
+        & (F.col("class_id_s") != F.col("class_id"))
+        & (F.col("apart_s") | F.col("apart"))
+        & (F.least("left_s", "left") >= share * (F.col("size_s") + F.col("size")) - 1e-6)
+        & (differing <= (1 - 2 * share) * (F.col("size_s") + F.col("size")) + 1e-6),
+    )
+    return ordered_pairs(both.select("id", F.col("id_s").alias("other")))
 
 
 def aligned_share(first: np.ndarray, second: np.ndarray, least: float) -> float:
@@ -195,8 +293,14 @@ def near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     # Saved first: a join with a table that stands alone can split a large group of copies.
     same_words = checkpointed(sketched.groupBy("words").agg(F.min("doc_id").alias("id")))
     groups = sketched.join(same_words, "words").select("doc_id", "id", "groups")
-    pairs = checkpointed(candidate_pairs(groups.where("doc_id = id").select("id", "groups")))
-    classes = connected_components(verify_pairs(pairs, documents, least))
+    pairs, led = candidate_pairs(groups.where("doc_id = id").select("id", "groups"))
+    classes = connected_components(verify_pairs(checkpointed(pairs), documents, least))
+    unsettled = checkpointed(unsettled_texts(led, classes))
+    if not unsettled.isEmpty():
+        texts = documents.select(F.col("doc_id").alias("id"), "text").join(unsettled, "id")
+        links = verify_pairs(checkpointed(rare_run_pairs(texts, least)), documents, least)
+        known = classes.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+        classes = connected_components(known.unionByName(links))
     named = groups.select("doc_id", "id").dropDuplicates(["doc_id"]).join(classes, "id", "left").select(
         F.col("doc_id").alias("member"), F.coalesce("component_id", "id").alias("class_id")
     )
