@@ -1,12 +1,16 @@
 """Extract the main text of web pages from the distribution of text over their lines.
 
 Markup is stripped to lines, one per block element.  Each line counts the
-characters of its visible text outside links; lines of menus, notices, adverts,
-forms and the like count nothing.  Lengths are summed over sliding windows of
-lines.  Text begins where the sum surges and ends where it dives to nothing, and
-every line between the two points is kept, short ones included.  Pages that mark
-their article have only its lines counted, each as if it were long, so the points
-are the article's first and last line.
+characters of its visible text outside links.  Lengths are summed over sliding
+windows of lines.  Text begins where the sum surges and ends where it dives to
+nothing, unless it surges again in the same part of the page.  Every line between the
+two points is kept, short ones included.  Lines of menus, notices, adverts, forms and the like count nothing and
+are never kept.
+
+Marked articles refine the points: where text surges inside an article, it begins
+and ends with the article's first and last line.  The mark itself counts as some
+text, shared among the page's articles, so a short article is found too while a
+row of teasers doesn't stand in for the body.
 
 White space inside a block becomes one space; blocks are joined by a line feed.
 Null or empty html, and pages without text, give an empty string.
@@ -18,6 +22,7 @@ import html as entities
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +42,9 @@ BLOCKS = frozenset(
 #: Elements that never belong to the main text.
 ASIDE = frozenset("nav footer aside form menu button select dialog head".split())
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that divide a page into parts.
+PARTS = frozenset("article body div main section td".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark it as outside the main text.
@@ -55,24 +63,32 @@ SURGE = 80
 
 @dataclass
 class Line:
+    """``weight`` counts characters outside links; ``article`` numbers the outermost article around, 0 for none; ``part`` the innermost part."""
+
     text: str
     weight: int
+    beside: bool = False
+    article: int = 0
+    heading: bool = False
+    part: int = 0
 
 
 def page_lines(page: str) -> list[Line]:
-    """The lines of a page with their weights: characters outside links, none in parts beside the main text."""
-    lines: list[tuple[str, int, bool, bool]] = []
+    """The lines of a page, each with what tells whether it belongs to the main text."""
+    lines: list[Line] = []
     text: list[str] = []
     linked = 0
-    open_elements: list[tuple[str, bool, bool]] = []
-    beside = in_article = any_article = False
-    links = 0
+    open_elements: list[tuple[str, bool, int, int]] = []
+    beside = False
+    links = in_article = articles = 0
 
     def end_line() -> None:
         nonlocal linked
         joined = " ".join(entities.unescape("".join(text)).split())
         if joined:
-            lines.append((joined, max(len(joined) - linked, 0), beside, in_article))
+            heading = any(element[0] in HEADINGS for element in open_elements[-2:])
+            part = next((element[3] for element in reversed(open_elements) if element[0] in PARTS), 0)
+            lines.append(Line(joined, max(len(joined) - linked, 0), beside, in_article, heading, part))
         text.clear()
         linked = 0
 
@@ -101,15 +117,15 @@ def page_lines(page: str) -> list[Line]:
             # An end tag closes what is open inside its element; one without a start closes nothing.
             for depth in range(len(open_elements) - 1, -1, -1):
                 if open_elements[depth][0] == name:
-                    _, beside, in_article = open_elements[depth]
+                    _, beside, in_article, _ = open_elements[depth]
                     del open_elements[depth:]
                     break
             continue
         if name in ("p", "li") and open_elements and open_elements[-1][0] == name:
-            _, beside, in_article = open_elements.pop()
+            _, beside, in_article, _ = open_elements.pop()
         if name not in BLOCKS and name not in ASIDE and not tag[4]:
             continue
-        open_elements.append((name, beside, in_article))
+        open_elements.append((name, beside, in_article, done))
         marks = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if tag[4] else ""
         if name in ASIDE or (name == "header" and not in_article) or (
             name not in ARTICLE and name not in ("html", "body") and marks and ASIDE_WORDS.search(marks)
@@ -117,27 +133,40 @@ def page_lines(page: str) -> list[Line]:
             if text:
                 end_line()
             beside = True
-        if name in ARTICLE and not beside:
-            in_article = any_article = True
+        if name in ARTICLE and not beside and not in_article:
+            articles += 1
+            in_article = articles
     add(page[done:])
     end_line()
-    if any_article:
-        return [Line(text, SURGE if inside and not out else 0) for text, _, out, inside in lines]
-    return [Line(text, 0 if out else weight) for text, weight, out, _ in lines]
+    return lines
 
 
 def dense_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> list[str]:
     """The lines between each surge and the next dive of the windowed text lengths."""
-    weights = [line.weight for line in lines]
-    sums = [sum(weights[i : i + window]) for i in range(len(weights))]
+    parts = [[*part] for _, part in groupby(lines, key=lambda line: line.article)]
+    articles = len({line.article for line in lines if line.article})
+    sums = []
+    for part in parts:
+        weights = [0 if line.beside else line.weight for line in part]
+        mark = surge / articles if part[0].article else 0
+        sums.append([sum(weights[i : i + window]) + mark for i in range(len(weights))])
     # A page of little text still has its densest place.
-    surge = min(surge, max(sums, default=0))
+    surge = min(surge, max((max(ahead) for ahead in sums), default=0))
     kept: list[str] = []
-    inside = False
-    for line, ahead in zip(lines, sums):
-        inside = line.weight > 0 and (inside or ahead >= surge) or inside and ahead > 0
-        if inside and line.weight:
-            kept.append(line.text)
+    for part, aheads in zip(parts, sums):
+        if part[0].article:
+            if max(aheads) >= surge:
+                kept += [line.text for line in part if not line.beside]
+            continue
+        inside, home = False, 0
+        last_surge = {line.part: i for i, (line, ahead) in enumerate(zip(part, aheads)) if line.weight and ahead >= surge}
+        for i, (line, ahead) in enumerate(zip(part, aheads)):
+            # Text can begin with a linked heading, but not with the links of a menu before it.
+            begins = ahead >= surge and not line.beside and (line.weight > 0 or line.heading)
+            inside = inside and (ahead > 0 or i < last_surge.get(home, 0)) or ahead > 0 and begins
+            if inside and line.weight and not line.beside:
+                kept.append(line.text)
+                home = line.part if line.weight else home
     return kept
 
 
