@@ -4,7 +4,7 @@ Markup is stripped to lines, one per block element.  Each line counts the
 characters of its visible text outside links.  Lengths are summed over sliding
 windows of lines.  Text begins where the sum surges and ends where it dives to
 nothing, unless it surges again in the same part of the page.  Every line between the
-two points is kept, short ones included.  Lines of menus, notices, adverts, forms and the like count nothing and
+two points is kept, short and linked ones included.  Lines of menus, notices, adverts, forms and the like count nothing and
 are never kept.
 
 Marked articles refine the points: where text surges inside an article, it begins
@@ -164,7 +164,7 @@ def dense_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) ->
             # Text can begin with a linked heading, but not with the links of a menu before it.
             begins = ahead >= surge and not line.beside and (line.weight > 0 or line.heading)
             inside = inside and (ahead > 0 or i < last_surge.get(home, 0)) or ahead > 0 and begins
-            if inside and line.weight and not line.beside:
+            if inside and not line.beside:
                 kept.append(line.text)
                 home = line.part if line.weight else home
     return kept
