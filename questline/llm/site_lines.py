@@ -4,10 +4,12 @@ The number of sites that show a line comes from HyperLogLog sketches, one per
 line, which tasks build on their own rows and Spark merges.  Lines whose
 estimate lies near the threshold get an exact distinct count.
 
-A document of which more than half (by characters) is such lines isn't a page
-with boilerplate but a copy that itself went round the sites: it's left whole,
-for document-level de-duplication.  All other documents lose their boilerplate
-lines and keep every other line in its order.
+A text that itself went round the sites consists of such lines too, and its copies
+are left for document-level de-duplication.  What tells the two apart is where else
+a line stands: boilerplate also surrounds pages that are mostly their own text.  So
+documents of which at most half (by characters) is widespread lines lose them all;
+the others lose those that enough sites show on such pages, however little remains.
+Every other line stays, in its order.
 
 Lines compare without the white space around them; blank lines are never
 boilerplate.  A missing site counts as one site.  Null texts stay null.
@@ -29,13 +31,15 @@ SPREAD = 16
 
 
 def text_lines(documents: DataFrame, site: str) -> DataFrame:
-    """One row per line that isn't blank: ``doc_id``, ``site``, ``position`` and ``line`` (a hash)."""
+    """One row per line that isn't blank: ``doc_id``, ``site``, ``position``, ``line`` (a hash) and its ``share`` of the text."""
     lines = documents.select(
         "doc_id",
         F.concat(F.lit("site "), F.coalesce(F.col(site), F.lit(""))).alias("site"),
+        F.length("text").alias("size"),
         F.posexplode(F.split("text", "\n")).alias("position", "text"),
     ).withColumn("text", F.trim(F.regexp_replace("text", "[\t\r\x0b\x0c]", " ")))
-    return lines.where("text != ''").select("doc_id", "site", "position", F.xxhash64("text").alias("line"))
+    share = (F.length("text") / F.col("size")).alias("share")
+    return lines.where("text != ''").select("doc_id", "site", "position", F.xxhash64("text").alias("line"), share)
 
 
 def rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -62,6 +66,19 @@ def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return estimates.where(~near).select("line").unionByName(counted.select("line"))
 
 
+def boilerplate_rows(found: DataFrame, least_sites: int, most_share: float) -> DataFrame:
+    """The rows of widespread lines, ``found``, that are boilerplate and not part of a copied text."""
+    line = F.struct("position", "line")
+    pages = found.groupBy("doc_id", "site").agg(F.collect_list(line).alias("lines"), F.sum("share").alias("share"))
+    pages = checkpointed(pages.select("doc_id", "site", "lines", (F.col("share") <= most_share).alias("own")))
+    rows = pages.select("doc_id", "site", "own", F.inline("lines"))
+    sites = rows.groupBy("line", "site").agg(F.max(F.col("own").cast("int")).alias("own"))
+    # Few sites may have longer pages: half of those with the line are enough.
+    known = sites.groupBy("line").agg(F.sum("own").alias("own"), F.count("*").alias("sites"))
+    known = checkpointed(known.where(F.col("own") >= F.least(F.lit(least_sites), F.col("sites") / 2)).select("line"))
+    return rows.where("own").drop("own").unionByName(rows_of(rows.where("NOT own").drop("own"), known))
+
+
 def remove_site_lines(
     documents: DataFrame, site: str = "source", least_sites: int = 10, most_share: float = 0.5
 ) -> DataFrame:
@@ -69,7 +86,7 @@ def remove_site_lines(
     lines = text_lines(documents, site)
     widespread = checkpointed(widespread_lines(lines, least_sites))
     found = (
-        rows_of(lines, widespread)
+        boilerplate_rows(rows_of(lines, widespread), least_sites, most_share)
         .groupBy(F.col("doc_id").alias("_lines_of"))
         .agg(F.collect_set("position").alias("_positions"))
     )
@@ -77,7 +94,7 @@ def remove_site_lines(
     text, positions = F.col("text"), F.col("_positions")
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(positions, i))
     cleaned = F.array_join(kept, "\n")
-    remove = F.coalesce(positions.isNotNull() & (F.length(cleaned) >= (1 - most_share) * F.length(text)), F.lit(False))
+    remove = positions.isNotNull()
     return joined.select(
         *[
             F.when(remove, cleaned).otherwise(text).alias("text") if name == "text" else F.col(name)
