@@ -25,8 +25,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop documents that are in no language (no text, or no letter in it); name the language where it's missing."""
     docs = docs.select(*COLUMNS)
     found = language_id.identify(docs, language_id.train(docs), keep=COLUMNS)
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    # Without any label to learn from, no text has a prediction, and the language stays missing.
+    predicted = F.when(F.col("lang_pred") != language_id.UNKNOWN, F.col("lang_pred"))
+    return found.where(language_id.has_letters()).withColumn("lang", F.coalesce("lang", predicted)).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

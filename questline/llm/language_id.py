@@ -121,6 +121,10 @@ def decode(model: LanguageModel, answers: np.ndarray) -> tuple[np.ndarray, np.nd
     return losses.argmin(axis=1), ranked[:, -1], lead
 
 
+def has_letters(text: str = "text") -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(
     documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), least_lead: float = 0.2
 ) -> DataFrame:
@@ -152,8 +156,7 @@ def identify(
                 }
             )
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    rows = documents.select(*dict.fromkeys([*keep, "text"]), lettered)
+    rows = documents.select(*dict.fromkeys([*keep, "text"]), has_letters().alias("lettered"))
     schema = StructType([documents.schema[name] for name in keep])
     schema = schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     return rows.mapInArrow(predict, schema)
