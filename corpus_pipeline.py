@@ -22,12 +22,16 @@ def _with_text(documents: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language (no text, or no letter in it); name the language where it's missing."""
+    """Drop documents that are in no language (no text, or no letter in it); name the language of the others.
+
+    A clear prediction replaces the label; an ambiguous one only fills in for a missing label.
+    """
     docs = docs.select(*COLUMNS)
     found = language_id.identify(docs, language_id.train(docs), keep=COLUMNS)
     # Without any label to learn from, no text has a prediction, and the language stays missing.
     predicted = F.when(F.col("lang_pred") != language_id.UNKNOWN, F.col("lang_pred"))
-    return found.where(language_id.has_letters()).withColumn("lang", F.coalesce("lang", predicted)).select(*COLUMNS)
+    language = F.coalesce(F.when(~F.col("ambiguous"), predicted), "lang", predicted)
+    return found.where(language_id.has_letters()).withColumn("lang", language).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
