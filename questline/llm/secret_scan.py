@@ -13,6 +13,8 @@ pass more easily, so the smallest p-value to accept is set for each encoding and
 length class from the whole corpus: p-values of random strings are spread evenly,
 so those above one half tell how many random strings there are, and what exceeds
 that number above a threshold are false discoveries, kept below a fixed share.
+Classes with too few strings for such an estimate accept from a fixed small p-value,
+so a lone key is found as well.
 
 Everything is built from DataFrame functions.  Two passes over the texts and a
 small table of counts do it; nothing else is shuffled.  Positions count code
@@ -21,6 +23,8 @@ points, the end excluded.  Null text counts as empty and has no spans.
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +53,12 @@ ALPHABETS = (
     (r"^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"),
 )
-#: p-values are counted in twentieths.
-STEPS = 20
+#: p-values are counted in steps of a quarter of a power of two, down to 2 ** -20.
+STEPS_PER_HALVING = 4
+STEPS = 20 * STEPS_PER_HALVING
+#: With fewer strings than this above ``FEW_LEVEL``, a class accepts all of them.
+FEW = 20
+FEW_LEVEL = 2.0**-10
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -144,17 +152,23 @@ def key_runs(text: Column) -> Column:
 def acceptance_levels(documents: DataFrame, false_share: float = 0.1) -> dict[int, float]:
     """Per stratum, the smallest p-value at which at most ``false_share`` of the accepted strings aren't random."""
     runs = documents.select(F.explode(key_runs(F.coalesce("text", F.lit("")))).alias("run"))
-    step = F.least(F.floor(F.col("run.p") * STEPS), F.lit(STEPS - 1)).cast("int")
+    halvings = -F.log2(F.greatest(F.col("run.p"), F.lit(2.0**-30)))
+    step = F.least(F.floor(halvings * STEPS_PER_HALVING), F.lit(STEPS)).cast("int")
     counted = runs.groupBy(F.col("run.stratum").alias("stratum"), step.alias("step")).count().collect()
     levels = {}
     for stratum in {row["stratum"] for row in counted}:
         counts = {row["step"]: row["count"] for row in counted if row["stratum"] == stratum}
-        random = 2 * sum(n for s, n in counts.items() if s >= STEPS // 2)
+        random = 2 * sum(n for s, n in counts.items() if s < STEPS_PER_HALVING)
+        few = round(-log2(FEW_LEVEL) * STEPS_PER_HALVING)
+        if sum(n for s, n in counts.items() if s < few) < FEW:
+            levels[stratum] = FEW_LEVEL
+            continue
         levels[stratum] = 0.5
-        for s in range(STEPS // 2):
-            accepted = sum(n for k, n in counts.items() if k >= s)
-            if accepted and accepted - random * (1 - s / STEPS) <= false_share * accepted:
-                levels[stratum] = s / STEPS
+        for s in range(STEPS, STEPS_PER_HALVING, -1):
+            level = 2.0 ** (-s / STEPS_PER_HALVING)
+            accepted = sum(n for k, n in counts.items() if k < s)
+            if accepted and accepted - random * (1 - level) <= false_share * accepted:
+                levels[stratum] = level
                 break
     return levels
 
