@@ -38,8 +38,7 @@ UNKNOWN = "und"
 #: Bits of the bitmap of frequent fingerprints (16 MB).
 FILTER_BITS = 27
 #: Fingerprints a task collects before it counts them and passes the counts on.
-FLUSH = 1 << 22
-SLICE_BYTES = 1 << 23
+FLUSH = 1 << 21
 
 _LINE_BREAK = 0x0A
 #: Lower-cases A-Z and turns every byte that ends a piece into a line break.
@@ -153,7 +152,8 @@ def _same_words(words: WordRuns, a: np.ndarray, b: np.ndarray, size: int) -> np.
         rows = np.flatnonzero(same)
         mine = ragged_take(words.data, words.starts[a[rows] + step], lengths[rows])
         other = ragged_take(words.data, words.starts[b[rows] + step], lengths[rows])
-        same[np.repeat(rows, lengths[rows])[mine != other]] = False
+        if (mine != other).any():
+            same[np.repeat(rows, lengths[rows])[mine != other]] = False
     return same
 
 
@@ -184,7 +184,7 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     known = share(bits)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(batches, "text", SLICE_BYTES):
+        for part, data, offsets in text_slices(batches, "text"):
             langs = np.array(_languages(part), object)
             words = WordRuns(data, offsets, langs.tolist())
             totals = np.bincount(words.text, minlength=len(langs))
