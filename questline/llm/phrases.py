@@ -5,7 +5,8 @@ words, read off prefix sums, so that a task fingerprints all runs of many texts
 a few numpy operations.  Passes over the texts count the fingerprints of words, then
 of pairs, then of longer runs; a run is only counted if all its parts were frequent,
 since it can't be more frequent than they are.  Frequent fingerprints reach the tasks
-as a bitmap of fixed size: a false hit costs a row of shuffle, never a result.
+as a bitmap of fixed size.  Counts go by shortened fingerprints, since a false hit
+costs a row of shuffle, never a result.
 
 The last pass reads the text of each frequent run at one of its occurrences and
 compares it with every other occurrence.  Runs that only share a fingerprint are
@@ -37,6 +38,8 @@ LONGEST = 4
 UNKNOWN = "und"
 #: Bits of the bitmap of frequent fingerprints (16 MB).
 FILTER_BITS = 27
+#: Bits of a fingerprint by which runs are counted, and how many of them name a part of the counts.
+KEY_BITS, PART_BITS = 32, 12
 #: Fingerprints a task collects before it counts them and passes the counts on.
 FLUSH = 1 << 21
 
@@ -96,6 +99,27 @@ def _languages(part: pa.RecordBatch) -> list[str]:
     return pc.fill_null(part.column("lang"), UNKNOWN).to_pylist()
 
 
+def packed_counts(keys: np.ndarray, most: int) -> pa.RecordBatch:
+    """How often each key occurs, up to ``most``, in one row for each part of the keys.
+
+    The sorted keys of a part are stored as steps from one to the next, first the low
+    bytes of all steps, then the higher ones, most of which are zero and compress well.
+    """
+    found, n = np.unique(keys, return_counts=True)
+    n = np.minimum(n, most).astype(np.uint16)
+    bounds = np.searchsorted(found >> np.uint32(KEY_BITS - PART_BITS), np.arange((1 << PART_BITS) + 1))
+    places = found & np.uint32((1 << (KEY_BITS - PART_BITS)) - 1)
+    parts = np.flatnonzero(np.diff(bounds))
+    steps = [np.diff(places[a:b], prepend=np.uint32(0)) for a, b in zip(bounds[parts], bounds[parts + 1])]
+    return pa.RecordBatch.from_pydict(
+        {
+            "part": parts.astype(np.int32),
+            "steps": pa.array([s.view(np.uint8).reshape(-1, 4).T.tobytes() for s in steps], pa.binary()),
+            "n": pa.array([n[a:b].tobytes() for a, b in zip(bounds[parts], bounds[parts + 1])], pa.binary()),
+        }
+    )
+
+
 def frequent_bits(texts: DataFrame, sizes: Sequence[int], least: int, known: Broadcast | None) -> np.ndarray:
     """Bitmap of the fingerprints that occur ``least`` times or more, for runs of ``sizes`` words.
 
@@ -104,10 +128,6 @@ def frequent_bits(texts: DataFrame, sizes: Sequence[int], least: int, known: Bro
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
-
         waiting: list[np.ndarray] = []
         for part, data, offsets in text_slices(batches, "text"):
             words = WordRuns(data, offsets, _languages(part))
@@ -121,26 +141,38 @@ def frequent_bits(texts: DataFrame, sizes: Sequence[int], least: int, known: Bro
                 if known is not None:
                     for step in range(size - length + 1):
                         runs = runs[usable[runs + step]]
-                waiting.append(words.keys(runs, size))
+                waiting.append((words.keys(runs, size) >> np.uint64(64 - KEY_BITS)).astype(np.uint32))
             if sum(map(len, waiting)) > FLUSH:
-                yield counted(waiting)
+                yield packed_counts(np.concatenate(waiting), least)
                 waiting = []
         if waiting:
-            yield counted(waiting)
-
-    counts = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    marks = (
-        counts.where(F.col("n") >= least)
-        .select(slot.alias("slot"))
-        .selectExpr("slot div 64 AS place", "shiftleft(1L, CAST(slot % 64 AS INT)) AS bit")
-        .groupBy("place")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[marks.column("place").to_numpy()] = marks.column("bits").to_numpy().view(np.uint64)
-    return bits
+            yield packed_counts(np.concatenate(waiting), least)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_, counts = None, np.zeros(1 << (KEY_BITS - PART_BITS), np.int64)
+
+        def marks() -> pa.RecordBatch:
+            slots = counts.reshape(1 << (FILTER_BITS - PART_BITS), -1).max(axis=1) >= least
+            return pa.RecordBatch.from_pydict({"part": [open_], "bits": [np.packbits(slots, bitorder="little").tobytes()]})
+
+        for batch in batches:
+            for part, steps, n in zip(*(batch.column(name).to_pylist() for name in ("part", "steps", "n"))):
+                if part != open_:
+                    if open_ is not None:
+                        yield marks()
+                    open_ = part
+                    counts[:] = 0
+                places = np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0])
+                counts[places] += np.frombuffer(n, np.uint16)
+        if open_ is not None:
+            yield marks()
+
+    counted = texts.mapInArrow(count, "part int, steps binary, n binary").repartition("part")
+    marked = counted.sortWithinPartitions("part").mapInArrow(add_up, "part bigint, bits binary").toArrow()
+    bits = np.zeros((1 << PART_BITS, 1 << (FILTER_BITS - PART_BITS - 6)), np.uint64)
+    for part, found in zip(marked.column("part").to_pylist(), marked.column("bits").to_pylist()):
+        bits[part] = np.frombuffer(found, np.uint64)
+    return bits.ravel()
 
 
 def _same_words(words: WordRuns, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
