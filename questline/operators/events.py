@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from questline.config import DEFAULT, TrackerConfig
 from questline.functions import loot
 from questline.functions.time import epoch_micros, hour_bucket
+from questline.plans.storage import checkpointed
 
 LOGIN = "PLAYER_LOGIN"
 LOGOUT = "PLAYER_LOGOUT"
@@ -196,10 +197,13 @@ def sessionize(events: DataFrame, sessions: DataFrame) -> DataFrame:
 def sessionized_events(
     events: DataFrame, kinds: Iterable[str] | None = None, columns: Iterable[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """``(sessionized events, closed sessions)`` from the raw event log."""
-    deduped = events_for(events, kinds, columns)
-    sessions = closed_sessions(deduped)
-    return sessionize(deduped, sessions), sessions
+    """``(sessionized events, closed sessions)`` from the raw event log.
+
+    The sessions are found from the logins and logouts alone and saved, so the events
+    are read and shuffled once.
+    """
+    sessions = checkpointed(closed_sessions(events_for(events, [], ())))
+    return sessionize(events_for(events, kinds, columns), sessions), sessions
 
 
 def own_events(events: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 from questline.schemas import SESSION_RECORD, SESSION_RECORD_FIELDS
 
-_STRING = r'"[^"\\]*(?:\\(?s:.)[^"\\]*)*"'
+# Possessive, as Java's matcher would otherwise call itself once for every escape.
+_STRING = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
 _COMMENT = r"--[^\n]*"
 _WORD = r"[A-Za-z_][A-Za-z0-9_]*"
 _NUMBER = r"-?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
@@ -37,11 +38,15 @@ TOKEN = f"{_STRING}|{_COMMENT}|{_WORD}|{_NUMBER}|\\S"
 BOM = "^\\x{FEFF}"
 _WHOLE_POWER = r"^[^.eE]*(?:\.0*)?[eE]\+?\d{1,2}$"
 # Escaped bytes next to each other are read together, as they may form one character.
-_STRING_PART = r"(?s)(?:\\\d{1,3})+|\\.|[^\\]+"
+_STRING_PART = r"(?s)(?:\\\d{1,3})++|\\.|[^\\]++"
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v"}
 
 RECORDS_TYPE = T.ArrayType(SESSION_RECORD)
 
+#: Tables within each other that the client itself can load at most.
+MOST_NESTED = 200
+
+
 def read_session_file_folder(spark: SparkSession, path: str, account_name: str | None = None) -> DataFrame:
     """Raw files under ``path``, one row per file with its whole text and path.
 
@@ -102,8 +107,11 @@ def _grammar_ok(shape: Column) -> Column:
         fields = F.regexp_replace(reduced, r"\[s\]=[nbzsM]", "F")
         return F.regexp_replace(fields, r"\{(?:F(?:,F)*+,?)?\}", "M")
 
-    tables = F.aggregate(F.sequence(F.lit(1), F.greatest(_nesting(shape), F.lit(1))), inner, close_level)
-    return shape.rlike(r"^w=\{.*\}$") & tables.rlike(r"^(?:M(?:,M)*+,?)?$")
+    nesting = _nesting(shape)
+    levels = F.sequence(F.lit(1), F.least(F.greatest(nesting, F.lit(1)), F.lit(MOST_NESTED)))
+    tables = F.aggregate(levels, inner, close_level)
+    whole = shape.rlike(r"^w=\{.*\}$") & tables.rlike(r"^(?:M(?:,M)*+,?)?$")
+    return whole & (nesting <= MOST_NESTED)
 
 
 def _unescaped(part: Column) -> Column:

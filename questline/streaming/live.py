@@ -31,9 +31,10 @@ def hourly_event_counts(events: DataFrame, lateness: str = "2 hours") -> DataFra
 
     An event arriving within ``lateness`` of its event time is counted; an
     hour's count is final, and appended, once the watermark passes the end
-    of the hour.
+    of the hour.  An event dated after its arrival counts at its arrival, so that a wrong
+    clock can't close the hours of all others.
     """
-    timed = events.withColumn("_ts", F.col("ts").cast("timestamp")).withWatermark("_ts", lateness)
+    timed = events.withColumn("_ts", F.least("ts", "received_at").cast("timestamp")).withWatermark("_ts", lateness)
     # A heartbeat has an event time but no kind: it closes hours on a quiet stream
     # and is never counted.  The predicate names the event-time column, so the
     # optimizer keeps it above the watermark.

@@ -1,7 +1,7 @@
 """Live session records from the event stream.
 
-A session is emitted once its logout is older than the newest event time seen
-minus ``lateness``, so events that arrive up to ``lateness`` late still count.
+A session is emitted once its logout is older than the newest event time seen (of an
+event dated after its arrival, the arrival) minus ``lateness``, so events that arrive up to ``lateness`` late still count.
 Between micro-batches only the events that may still belong to an unfinished
 session are carried over: those newer than that horizon, and for a character
 whose last login isn't followed by a logout, everything since that login.  The
@@ -62,7 +62,8 @@ def session_batch(spells: DataFrame, root: str, lateness: dt.timedelta, config:
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part, before = f"batch_id={batch_id}", f"batch_id={batch_id - 1}"
-        events, newest = batch.select(*EVENT_COLUMNS), batch.select(F.max("ts").alias("ts"))
+        # An event can't have happened after it was received, whatever a wrong clock says.
+        events, newest = batch.select(*EVENT_COLUMNS), batch.select(F.max(F.least("ts", "received_at")).alias("ts"))
         carried = read_parquet_if_exists(spark, f"{root}/open/{before}")
         if carried is not None:
             seen = read_parquet_if_exists(spark, f"{root}/progress/{before}")

@@ -53,6 +53,17 @@ def test_upload_values(spark, field, name, value):
     assert found["records"][0][name] == value
 
 
+def test_hostile_uploads_do_not_stop_the_others(spark):
+    # Bodies made up for this test.
+    escapes = r"\"\\" * 50_000
+    nested = '["a"] = {' * 3_000 + "}" * 3_000
+    bodies = [f'X = {{ {{ ["character"] = "{escapes}" }} }}', f"X = {{ {{ {nested} }} }}", '"' * 100_001, "X = { { } }"]
+    frame = spark.createDataFrame(list(enumerate(bodies)), "upload_id long, body string")
+    found = {r["upload_id"]: r for r in sf.parse_uploads(frame).collect()}
+    assert [found[i]["status"] for i in range(4)] == ["parsed", "rejected", "rejected", "parsed"]
+    assert found[0]["records"][0]["character"] == '"\\' * 50_000
+
+
 @pytest.mark.parametrize(
     "body", ["", "X = {", "X = { { [\"a\"] = 1 }", "X = { [\"a\"] = 1 }", "X = { {,} }", "X = { { [\"a\"] 1 } }", "<html>"]
 )
@@ -134,8 +145,9 @@ def test_live_sessions_over_interleaved_files_and_long_times(spark, data_root, s
         {"event_id": F.col("event_id") + 10**9, "seq": F.col("seq") + 10**9, "ts": F.col("ts") + shift, "received_at": F.col("received_at") + shift}
     )
     end = dict.fromkeys(GAME_EVENTS.fieldNames()) | {
-        "event_id": -1, "character": "", "ts": START + dt.timedelta(days=900), "seq": 0, "received_at": START
+        "event_id": -1, "character": "", "ts": START + dt.timedelta(days=900), "seq": 0
     }
+    end["received_at"] = end["ts"]
     both = events.unionByName(later).unionByName(spark.createDataFrame([end], GAME_EVENTS))
     both.repartition(4, "event_id").write.parquet(f"{scratch}/tables/game_events.parquet")
     spells = tracked_spells(tables.read_spell_catalog(spark, f"{data_root}/sf0.001"), DEFAULT.profession_spells)
@@ -169,3 +181,20 @@ def test_open_session_is_carried_from_batch_to_batch(spark, data_root, scratch):
             run(spark.createDataFrame(rows, GAME_EVENTS), number)
     found = session_stream.emitted_sessions(spark, scratch).collect()
     assert [(r["levelsGained"], r["questsTurnedIn"], r["sessionDuration"]) for r in found] == [(1, 1, 400 * 86400)]
+
+
+def test_a_wrong_clock_changes_no_other_session(spark, data_root, scratch):
+    events = tables.read_events(spark, f"{data_root}/sf0.001")
+    middle = events.agg(F.expr("percentile_approx(CAST(received_at AS TIMESTAMP), 0.5)")).first()[0]
+    early = F.col("received_at") < F.lit(middle).cast("timestamp_ntz")
+    wrong = dict.fromkeys(GAME_EVENTS.fieldNames()) | {
+        "event_id": -1, "character": "Ann", "ts": dt.datetime(2099, 1, 1), "seq": 0, "event": "BAG_UPDATE", "received_at": START
+    }
+    last = wrong | {"event_id": -2, "character": "", "ts": dt.datetime(2100, 1, 1), "event": None, "received_at": dt.datetime(2100, 1, 1)}
+    spells = tracked_spells(tables.read_spell_catalog(spark, f"{data_root}/sf0.001"), DEFAULT.profession_spells)
+    run = session_stream.session_batch(spells, scratch, dt.timedelta(days=4))
+    run(events.where(early).unionByName(spark.createDataFrame([wrong], GAME_EVENTS)), 0)
+    run(events.where(~early), 1)
+    run(spark.createDataFrame([last], GAME_EVENTS), 2)
+    closed = jobs.ev.closed_sessions(jobs.ev.events_for(events, [], ()))
+    assert session_stream.emitted_sessions(spark, scratch).count() == closed.count() > 50
