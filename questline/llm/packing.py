@@ -81,7 +81,8 @@ class SequenceFiller:
         start, total = 0, len(ids)
         for size in [self.capacity] * (total // self.capacity) + self.cuts[total % self.capacity]:
             waiting = self.waiting[size]
-            waiting.append((doc_id, start, ids[start : start + size], total))
+            # A copy, as a view would keep the whole document in memory until its last piece is packed.
+            waiting.append((doc_id, start, ids[start : start + size].copy(), total))
             start += size
             if len(waiting) == self.capacity // size:
                 yield from self._close(waiting)
