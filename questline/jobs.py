@@ -19,10 +19,10 @@ from questline.config import DEFAULT
 from questline.operators import dimensions as dims
 from questline.operators import event_audits as audits
 from questline.operators import events as ev
-from questline.operators import progress, reconciliation
+from questline.operators import habits, patterns, presence, progress, reconciliation
 from questline.operators import records as rec
 from questline.operators import sessions as ss
-from questline.plans import export, incremental, refresh_run, reports, warehouse
+from questline.plans import export, history, incremental, refresh_run, reports, retention, versions, warehouse
 from questline.plans.storage import new_run_id, output_root, persist_table
 from questline.sources import session_files as sf
 from questline.sources import tables
@@ -287,12 +287,14 @@ def session_jump_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.session_jump_counts(kept, sessions).drop("session_id")
 
 
-def _session_records(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+def _session_records(spark: SparkSession, tables_dir: str, job: str, keyed: bool = False) -> DataFrame:
     """Full session records; the sessionized events are written once, by event kind,
-    and every metric reads only its kinds and columns from there."""
+    and every metric reads only its kinds and columns from there.  With ``keyed``,
+    one session per character and login second."""
     work = f"{_root(spark, job)}/{new_run_id()}"
     events = tables.read_events(spark, tables_dir)
-    sessions = persist_table(ev.closed_sessions(ev.events_for(events, [], ())), f"{work}/sessions")
+    closed = ev.closed_sessions(ev.events_for(events, [], ()))
+    sessions = persist_table(history.first_logins(closed) if keyed else closed, f"{work}/sessions")
     sess = ev.sessionize(ev.events_for(events, None, RECORD_COLUMNS), sessions)
     sess = persist_table(sess, f"{work}/events", ["event"])
     spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
@@ -346,18 +348,56 @@ def dungeon_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return progress.dungeon_runs(sess, tables.read_zone_catalog(spark, tables_dir))
 
 
+def dungeon_elite_funnel(spark: SparkSession, tables_dir: str, time_limit: int = 600) -> DataFrame:
+    """How many dungeon runs lead to an elite kill and then to loot within ``time_limit`` seconds."""
+    kinds = [ev.COMBAT, ev.TARGET, ev.ZONE_CHANGE, ev.LOOT]
+    sess, _sessions = _sessionized(spark, tables_dir, kinds, (*KILL_COLUMNS, "message"))
+    return progress.dungeon_elite_funnel(sess, tables.read_zone_catalog(spark, tables_dir), time_limit)
+
+
+def zone_peak_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each zone was most crowded, and by how many characters."""
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.ZONE_CHANGE], ())
+    return presence.zone_peak_population(presence.zone_stays(sess))
+
+
+def player_return_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long players stay away after a session, those not yet back counted fairly."""
+    events = tables.read_events(spark, tables_dir)
+    markers = ev.events_for(events, [], ())
+    return presence.player_return_curve(markers, ev.closed_sessions(markers), events.agg(F.max("ts")).first()[0])
+
+
+def items_looted_together(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Sets of items often looted in the same session."""
+    sess, _sessions = _sessionized(spark, tables_dir, [ev.LOOT], ["message"])
+    return patterns.items_looted_together(patterns.loot_baskets(ev.parse_loot(sess)), min_share)
+
+
+def frequent_zone_routes(spark: SparkSession, tables_dir: str, min_share: float = 0.02) -> DataFrame:
+    """Routes that many characters travel within one session."""
+    sess, sessions = _sessionized(spark, tables_dir, [ev.ZONE_CHANGE], ())
+    return patterns.frequent_zone_routes(sess, sessions, min_share)
+
+
+def play_habit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each character's weekly play time changed for good."""
+    return habits.play_habit_changes(_current(spark, tables_dir))
+
+
 def recover_lost_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild sessions without a logout and add them, marked as recovered, to a session history."""
-    root = _root(spark, "recover_lost_sessions")
-    work = f"{root}/{new_run_id()}"
+    """Rebuild sessions without a logout and add them, marked as recovered, to the session history."""
+    work = f"{_root(spark, 'recover_lost_sessions')}/{new_run_id()}"
     events = tables.read_events(spark, tables_dir)
     lost = persist_table(ev.lost_sessions(ev.events_for(events, [], ()), events), f"{work}/sessions")
-    sess = ev.sessionize(ev.events_for(events, None, (*KILL_COLUMNS, "message")), lost)
+    sess = ev.sessionize(ev.events_for(events, None, RECORD_COLUMNS), lost)
     sess = persist_table(sess, f"{work}/events", ["event"])
     found = persist_table(progress.lost_session_records(sess, lost), f"{work}/recovered")
-    warehouse.append_new_sessions(
-        spark, f"{root}/{_source_id(tables_dir)}/history", found.withColumn("recovered", F.lit(True))
-    )
+    ended = found.select(F.col("event_id").alias("session_id"), F.col("last_event_at").alias("session_end"))
+    spells = dims.tracked_spells(tables.read_spell_catalog(spark, tables_dir), DEFAULT.profession_spells)
+    keyed = history.first_logins(lost).drop("session_end").join(ended, "session_id")
+    records = ss.build_session_records(sess, keyed, spells).drop("session_start")
+    history.add_event_sessions(spark, _history(spark, tables_dir), history.RECOVERED, records)
     return found
 
 
@@ -405,10 +445,19 @@ def _root(spark: SparkSession, job: str) -> str:
 
 
 def _source_id(tables_dir: str) -> str:
-    """One history per source folder: rerunning over the same log adds nothing."""
+    """Names what is kept from run to run: one history and one warehouse per source folder."""
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _warehouse(spark: SparkSession, tables_dir: str) -> str:
+    """Where refreshes, full runs and restores publish the same production tables."""
+    return f"{_root(spark, 'warehouse')}/{_source_id(tables_dir)}"
+
+
+def _history(spark: SparkSession, tables_dir: str) -> str:
+    return f"{_root(spark, 'session_history')}/{_source_id(tables_dir)}"
+
+
 def parse_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads = sf.parse_uploads(tables.read_session_files(spark, tables_dir))
     return sf.parse_session_files(uploads).select(*PARSED_RECORD_COLUMNS)
@@ -436,7 +485,7 @@ def ingest_session_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backup_staging_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, "backup_staging_snapshot")
+    root = _warehouse(spark, tables_dir)
     run_id = new_run_id()
     refresh_run.ingest_uploads(
         spark,
@@ -450,7 +499,7 @@ def backup_staging_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restore_from_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Back up the staging tables, then rebuild production from that backup alone."""
-    root, run_id = _root(spark, "restore_from_backup"), new_run_id()
+    root, run_id = _warehouse(spark, tables_dir), new_run_id()
     refresh_run.ingest_uploads(
         spark,
         tables.read_session_files(spark, tables_dir),
@@ -470,7 +519,7 @@ def incremental_upload_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_production(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, run_id = _root(spark, "refresh_production"), new_run_id()
+    root, run_id = _warehouse(spark, tables_dir), new_run_id()
     # Written once, so that all tables hold the same version of every session.
     current = persist_table(_current(spark, tables_dir), f"{root}/runs/{run_id}/current")
     return warehouse.refresh_production(
@@ -496,16 +545,57 @@ def run_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.read_session_files(spark, tables_dir),
         tables.read_zone_catalog(spark, tables_dir),
-        _root(spark, "run_full_refresh"),
+        _warehouse(spark, tables_dir),
+    )
+
+
+def purge_old_runs(spark: SparkSession, tables_dir: str, keep_runs: int = 1) -> DataFrame:
+    """Refresh month by month in a warehouse of this run's own, then clean it up."""
+    return retention.purge_old_runs(
+        spark,
+        tables.read_records(spark, tables_dir),
+        tables.read_zone_catalog(spark, tables_dir),
+        f"{_root(spark, 'purge_old_runs')}/{new_run_id()}",
+        keep_runs,
     )
 
 
 def append_session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = _session_records(spark, tables_dir, "append_session_log")
-    history = warehouse.append_new_sessions(
-        spark, f"{_root(spark, 'append_session_log')}/{_source_id(tables_dir)}/history", built
+    """Add the closed sessions of the event log to the session history; returns those of the history."""
+    built = _session_records(spark, tables_dir, "append_session_log", keyed=True)
+    closed = history.add_event_sessions(spark, _history(spark, tables_dir), history.CLOSED, built)
+    return closed.select("character", "date", "sessionDuration")
+
+
+def session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the session history up to date from all sources; every session once, with its origin."""
+    root = _history(spark, tables_dir)
+    history.add_saved_records(spark, root, tables.read_records(spark, tables_dir))
+    append_session_log(spark, tables_dir)
+    recover_lost_sessions(spark, tables_dir)
+    return history.read_sessions(spark, root).select(
+        "character",
+        "date",
+        "origin",
+        F.col("sessionDuration").alias("session_duration"),
+        F.col("startLevel").alias("start_level"),
+        F.col("levelsGained").alias("levels_gained"),
+        F.col("questsTurnedIn").alias("quests_turned_in"),
+        "kills",
+        F.col("eliteKills").alias("elite_kills"),
+        F.col("itemsLooted").cast("long").alias("items_looted"),
+        F.col("goldEarned").alias("gold_earned"),
+        F.col("goldSpent").alias("gold_spent"),
+    )
+
+
+def session_record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each version of each session record once; when it was valid, and its main values."""
+    root = f"{_root(spark, 'session_record_versions')}/{_source_id(tables_dir)}"
+    stored = versions.store_versions(spark, root, tables.read_records(spark, tables_dir))
+    return stored.select(
+        "character", "date", "version", "valid_from", "valid_to", "kills", F.col("sessionDuration").alias("session_duration")
     )
-    return history.select("character", "date", "sessionDuration")
 
 
 def upsert_session_history(spark: SparkSession, tables_dir: str) -> DataFrame:

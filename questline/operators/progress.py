@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questline.config import DEFAULT, TrackerConfig
+from questline.functions import loot
 from questline.functions.time import format_time, whole_seconds_between
 from questline.operators.dimensions import dungeon_names
-from questline.operators.events import LEVEL_UP, LOGIN, LOGOUT, ZONE_CHANGE
+from questline.operators.events import LEVEL_UP, LOGIN, LOGOUT, LOOT, ZONE_CHANGE
 from questline.operators.numbering import ordinal_within, running_sums
 from questline.operators.sessions import (
     kill_target_asof,
@@ -58,8 +59,8 @@ def level_pace(sess: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def dungeon_runs(sess: DataFrame, zone_catalog: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
-    """Every stay in a dungeon, with its length and kills, numbered per character and dungeon.
+def dungeon_stays(sess: DataFrame, zone_catalog: DataFrame) -> DataFrame:
+    """Every stay in a dungeon, from the row that enters it to ``_end``, the row that ends it.
 
     A run lasts until the session's next row in another zone, or the logout;
     entering the same dungeon again without leaving it goes on with the run.
@@ -73,7 +74,7 @@ def dungeon_runs(sess: DataFrame, zone_catalog: DataFrame, config: TrackerConfig
     )
     stays = stays.withColumn("_end", F.lead(F.struct("ts", "seq")).over(in_order)).filter(F.col("event") != LOGOUT)
     names = dungeon_names(zone_catalog)
-    runs = stays.join(names, stays["zone"] == names["dungeon_name"]).select(
+    return stays.join(names, stays["zone"] == names["dungeon_name"]).select(
         "session_id",
         "event_id",
         "character",
@@ -83,6 +84,11 @@ def dungeon_runs(sess: DataFrame, zone_catalog: DataFrame, config: TrackerConfig
         "seq",
         "_end",
     )
+
+
+def dungeon_runs(sess: DataFrame, zone_catalog: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
+    """Every stay in a dungeon, with its length and kills, numbered per character and dungeon."""
+    runs = dungeon_stays(sess, zone_catalog)
     kills = kill_target_asof(sess, config).select(
         F.col("session_id").alias("_session"), F.struct("ts", "seq").alias("_at"), "is_elite"
     )
@@ -110,6 +116,39 @@ def dungeon_runs(sess: DataFrame, zone_catalog: DataFrame, config: TrackerConfig
     )
 
 
+def dungeon_elite_funnel(
+    sess: DataFrame, zone_catalog: DataFrame, time_limit: int = 600, config: TrackerConfig = DEFAULT
+) -> DataFrame:
+    """Per dungeon: runs, those with an elite kill in time, and those with own loot in time after it.
+
+    In time means within the run and at most ``time_limit`` seconds after entering.
+    """
+    stays = dungeon_stays(sess, zone_catalog)
+    at = F.struct("ts", "seq")
+    elites = kill_target_asof(sess, config).where("is_elite").select("session_id", at.alias("_at"), F.lit(False).alias("_loot"))
+    own = sess.where((F.col("event") == LOOT) & loot.is_loot_line(F.col("message"), F.col("character")))
+    steps = elites.unionByName(own.select("session_id", at.alias("_at"), F.lit(True).alias("_loot")))
+    start = F.struct(F.col("entered_at").alias("ts"), F.col("seq"))
+    until = F.col("entered_at") + F.make_dt_interval(secs=F.lit(time_limit))
+    in_time = (F.col("_at") > start) & (F.col("_at") < F.col("_end")) & (F.col("_at.ts") <= until)
+    # Loot counts if any of it comes after the first elite kill, that is, if the last does.
+    reached = (
+        stays.join(steps, "session_id")
+        .where(in_time)
+        .groupBy("event_id")
+        .agg(F.min(F.when(~F.col("_loot"), F.col("_at"))).alias("_elite"), F.max(F.when(F.col("_loot"), F.col("_at"))).alias("_last"))
+    )
+    return (
+        stays.join(reached, "event_id", "left")
+        .groupBy("dungeon_name")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count("_elite").alias("elite_runs"),
+            F.count_if(F.col("_last") > F.col("_elite")).alias("loot_runs"),
+        )
+    )
+
+
 def lost_session_records(sess: DataFrame, lost: DataFrame, config: TrackerConfig = DEFAULT) -> DataFrame:
     """The progress made in sessions without a logout, up to their last event."""
     last = sess.groupBy("session_id").agg(F.max("ts").alias("last_event_at"))

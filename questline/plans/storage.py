@@ -96,3 +96,20 @@ def persist_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
     # Partition columns come back last; select restores the original order.
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of ``path``, and ``path`` as it names it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _folder(spark, path)
+    return files.exists(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself; one that isn't there is fine."""
+    files, folder = _folder(spark, path)
+    files.delete(folder, True)

@@ -6,8 +6,8 @@ import pytest
 
 from compare import diff, duck
 from questline import jobs
-from questline.operators import events_sql, progress_sql, reconciliation_sql, records_sql
-from questline.plans import reports_sql
+from questline.operators import events_sql, presence_sql, progress_sql, reconciliation_sql, records_sql
+from questline.plans import history_sql, reports_sql
 
 CASES = {
     "scan_subscribed_events": events_sql.SCAN_SUBSCRIBED_EVENTS,
@@ -41,6 +41,12 @@ CASES = {
     "level_pace_report": progress_sql.LEVEL_PACE,
     "dungeon_run_log": progress_sql.DUNGEON_RUNS,
     "recover_lost_sessions": progress_sql.RECOVERED_SESSIONS,
+    "zone_peak_population": presence_sql.ZONE_PEAKS,
+    "player_return_curve": presence_sql.RETURN_CURVE,
+    "dungeon_elite_funnel": presence_sql.DUNGEON_FUNNEL,
+    "session_history": history_sql.SESSION_HISTORY,
+    "session_record_versions": history_sql.RECORD_VERSIONS,
+    "purge_old_runs": history_sql.MONTHLY_REFRESHES,
     "character_journey": reports_sql.CHARACTER_JOURNEY,
     "map_text_roundtrip": records_sql.MAP_TEXT_ROUNDTRIP,
     "flatten_session_records": records_sql.FLATTEN_SESSION_RECORDS,
