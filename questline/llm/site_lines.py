@@ -7,8 +7,9 @@ estimate lies near the threshold get an exact distinct count.
 A text that itself went round the sites consists of such lines too, and its copies
 are left for document-level de-duplication.  What tells the two apart is where else
 a line stands: boilerplate also surrounds pages that are mostly their own text.  So
-documents of which at most half (by characters) is widespread lines lose them all;
-the others lose those that enough sites show on such pages, however little remains.
+documents of which at most half (by characters) is widespread lines lose them all, and
+so do short pages whose own lines stand together between a short header and footer.
+The others lose those that enough sites show on such pages, however little remains.
 Every other line stays, in its order.
 
 Lines compare without the white space around them; blank lines are never
@@ -17,7 +18,7 @@ boilerplate.  A missing site counts as one site.  Null texts stay null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questline.plans.storage import checkpointed
@@ -26,20 +27,37 @@ from questline.plans.storage import checkpointed
 SKETCH_SIZE = 12
 #: Estimates this close to the threshold are counted exactly: six standard errors.
 NEAR = 0.1
+#: A header or footer of a short page has fewer words than this; longer ones may be copied text.
+FRAME_WORDS = 30
 #: Tasks over which the rows of each line are spread when lines are looked up.
 SPREAD = 16
 
 
 def text_lines(documents: DataFrame, site: str) -> DataFrame:
-    """One row per line that isn't blank: ``doc_id``, ``site``, ``position``, ``line`` (a hash) and its ``share`` of the text."""
-    lines = documents.select(
+    """One row per line that isn't blank.
+
+    ``position`` counts all lines, ``ordinal`` those that aren't blank, of which the text
+    has ``lines``; ``line`` is a hash and ``share`` the line's part of the text.
+    """
+    plain = lambda line: F.trim(F.regexp_replace(line, "[\t\r\x0b\x0c]", " "))
+    every = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("position"), plain(line).alias("text")))
+    filled = documents.select(
         "doc_id",
         F.concat(F.lit("site "), F.coalesce(F.col(site), F.lit(""))).alias("site"),
         F.length("text").alias("size"),
-        F.posexplode(F.split("text", "\n")).alias("position", "text"),
-    ).withColumn("text", F.trim(F.regexp_replace("text", "[\t\r\x0b\x0c]", " ")))
-    share = (F.length("text") / F.col("size")).alias("share")
-    return lines.where("text != ''").select("doc_id", "site", "position", F.xxhash64("text").alias("line"), share)
+        F.filter(every, lambda line: line["text"] != "").alias("filled"),
+    )
+    lines = filled.select("doc_id", "site", "size", F.size("filled").alias("lines"), F.posexplode("filled").alias("ordinal", "found"))
+    return lines.select(
+        "doc_id",
+        "site",
+        "lines",
+        "ordinal",
+        "found.position",
+        F.xxhash64("found.text").alias("line"),
+        F.size(F.split("found.text", " +")).alias("words"),
+        (F.length("found.text") / F.col("size")).alias("share"),
+    )
 
 
 def rows_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -66,12 +84,30 @@ def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return estimates.where(~near).select("line").unionByName(counted.select("line"))
 
 
+def _framed(lines: Column, count: Column) -> Column:
+    """Whether a page's own lines stand together between a short header and a short footer.
+
+    ``lines`` are the page's widespread lines in order, ``count`` is how many lines it has.
+    """
+    own = count - F.size(lines)
+    header = F.filter(lines, lambda line, i: line["ordinal"] == i)
+    footer = F.filter(lines, lambda line, i: line["ordinal"] == i + own)
+    short = [
+        (F.size(part) > 0) & (F.aggregate(part, F.lit(0), lambda n, line: n + line["words"]) < FRAME_WORDS)
+        for part in (header, footer)
+    ]
+    return (own > 0) & (F.size(header) + F.size(footer) == F.size(lines)) & short[0] & short[1]
+
+
 def boilerplate_rows(found: DataFrame, least_sites: int, most_share: float) -> DataFrame:
     """The rows of widespread lines, ``found``, that are boilerplate and not part of a copied text."""
-    line = F.struct("position", "line")
-    pages = found.groupBy("doc_id", "site").agg(F.collect_list(line).alias("lines"), F.sum("share").alias("share"))
-    pages = checkpointed(pages.select("doc_id", "site", "lines", (F.col("share") <= most_share).alias("own")))
-    rows = pages.select("doc_id", "site", "own", F.inline("lines"))
+    line = F.struct("ordinal", "position", "line", "words")
+    pages = found.groupBy("doc_id", "site").agg(
+        F.array_sort(F.collect_list(line)).alias("found"), F.sum("share").alias("share"), F.max("lines").alias("lines")
+    )
+    own = (F.col("share") <= most_share) | _framed(F.col("found"), F.col("lines"))
+    pages = checkpointed(pages.select("doc_id", "site", "found", own.alias("own")))
+    rows = pages.select("doc_id", "site", "own", F.inline("found")).drop("ordinal", "words")
     sites = rows.groupBy("line", "site").agg(F.max(F.col("own").cast("int")).alias("own"))
     # Few sites may have longer pages: half of those with the line are enough.
     known = sites.groupBy("line").agg(F.sum("own").alias("own"), F.count("*").alias("sites"))
