@@ -43,6 +43,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_table(df: DataFrame) -> DataFrame:
+    """``df`` saved as Parquet below the output root and read back.
+
+    Unlike a checkpoint, a table has a size that Spark knows, so it broadcasts a small one
+    by itself instead of shuffling what it is joined with.
+    """
+    return persist_table(df, f"{output_root(df.sparkSession)}/saved/{new_run_id()}")
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run of a job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
