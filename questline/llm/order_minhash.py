@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from questline.llm.components import connected_components
 from questline.llm.flat_text import LOWER_ASCII, mix, span_hashes, text_slices, word_spans
-from questline.plans.storage import checkpointed
+from questline.plans.storage import checkpointed, saved_table
 
 RUN_WORDS = 5
 SKETCHES = 12
@@ -42,6 +42,8 @@ RUNS_PER_SKETCH = 3
 KEY_SKETCHES = (1, 2, 4)
 #: Groups up to this size are compared in full.
 SMALL_GROUP = 12
+#: Bytes of text whose runs a task holds at once; they take many times that much.
+SLICE_BYTES = 1 << 19
 POSITION_BITS = np.uint64(24)
 LAST = np.uint64(2**64 - 1)
 #: At most so many runs are told apart by how common they are.
@@ -101,7 +103,7 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``words`` (a hash of the whole word sequence) and ``groups`` (keys) of texts with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(batches, "text"):
+        for part, data, offsets in text_slices(batches, "text", SLICE_BYTES):
             runs, bounds = word_runs(data, offsets)
             filled = np.flatnonzero(np.diff(bounds))
             if not len(filled):
@@ -183,7 +185,7 @@ def rare_run_pairs(texts: DataFrame, least: float) -> DataFrame:
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, "text"):
+        for _, data, offsets in text_slices(batches, "text", SLICE_BYTES):
             runs, counts = np.unique(word_runs(data, offsets)[0], return_counts=True)
             runs, counts = runs[counts > 1], counts[counts > 1]
             yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": counts.astype(np.int64)})
@@ -196,7 +198,7 @@ def rare_run_pairs(texts: DataFrame, least: float) -> DataFrame:
 
     def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, numbers = shared.value
-        for part, data, offsets in text_slices(batches, "text"):
+        for part, data, offsets in text_slices(batches, "text", SLICE_BYTES):
             runs, bounds = word_runs(data, offsets)
             sizes = np.diff(bounds)
             bits = 64 * PARITY_WORDS
@@ -267,7 +269,7 @@ def verify_pairs(pairs: DataFrame, documents: DataFrame, least: float) -> DataFr
     """The pairs whose texts align with a similarity of at least ``least``."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(batches, "text"):
+        for part, data, offsets in text_slices(batches, "text", SLICE_BYTES):
             hashes, bounds = word_runs(data, offsets)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             coded = [short[a:b].tobytes() for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
@@ -279,7 +281,8 @@ def verify_pairs(pairs: DataFrame, documents: DataFrame, least: float) -> DataFr
             linked = pa.array([aligned_share(a, b, least) >= least for a, b in zip(*sides)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(linked)
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # Few texts have candidates: as a table of known size, their ids go to the texts, not the texts to them.
+    wanted = saved_table(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(runs, "id bigint, runs binary")
     both = pairs.join(texts.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), "a"
@@ -295,7 +298,7 @@ def near_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     groups = sketched.join(same_words, "words").select("doc_id", "id", "groups")
     pairs, led = candidate_pairs(groups.where("doc_id = id").select("id", "groups"))
     classes = connected_components(verify_pairs(checkpointed(pairs), documents, least))
-    unsettled = checkpointed(unsettled_texts(led, classes))
+    unsettled = saved_table(unsettled_texts(led, classes))
     if not unsettled.isEmpty():
         texts = documents.select(F.col("doc_id").alias("id"), "text").join(unsettled, "id")
         links = verify_pairs(checkpointed(rare_run_pairs(texts, least)), documents, least)
