@@ -10,6 +10,7 @@ system named by the session configuration.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from questline.config import DEFAULT
 from questline.operators import dimensions as dims
 from questline.operators import event_audits as audits
 from questline.operators import events as ev
-from questline.operators import habits, patterns, presence, progress, reconciliation
+from questline.operators import forecast, habits, patterns, presence, progress, reconciliation
 from questline.operators import records as rec
 from questline.operators import sessions as ss
 from questline.plans import export, history, incremental, refresh_run, reports, retention, versions, warehouse
@@ -368,6 +369,30 @@ def player_return_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presence.player_return_curve(markers, ev.closed_sessions(markers), events.agg(F.max("ts")).first()[0])
 
 
+def return_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """The chance, after each session from ``cutoff`` on, that its player is back within a week.
+
+    The model learns from earlier sessions.  It is saved as ``model`` for later forecasts,
+    and its error as ``errors``, beside the error of one constant chance for all.
+    """
+    run = f"{_root(spark, 'return_forecast')}/{new_run_id()}"
+    events = tables.read_events(spark, tables_dir)
+    markers = ev.events_for(events, [], ())
+    habits = persist_table(forecast.session_habits(markers, ev.closed_sessions(markers)), f"{run}/habits")
+    model, share = forecast.train_forecast(habits, cutoff)
+    if model is not None:
+        model.save(f"{run}/model")
+    log_end = F.lit(events.agg(F.max("ts")).first()[0]).cast("timestamp_ntz")
+    ended = F.col("session_end").between(F.lit(cutoff).cast("timestamp_ntz"), log_end - forecast.week())
+    found = persist_table(forecast.forecast_returns(habits.where(ended), model), f"{run}/forecasts")
+    forecast.forecast_errors(found, share).write.parquet(f"{run}/errors")
+    return found.select(
+        F.col("session_id").alias("event_id"), "character", F.col("session_end").alias("logout_at"), "returned", "return_probability"
+    )
+
+
 def items_looted_together(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
     """Sets of items often looted in the same session."""
     sess, _sessions = _sessionized(spark, tables_dir, [ev.LOOT], ["message"])

@@ -41,18 +41,22 @@ def zone_peak_population(stays: DataFrame) -> DataFrame:
     )
 
 
+def next_logins(markers: DataFrame) -> DataFrame:
+    """When the character of each login (``session_id``) logged in next; null for the last one."""
+    logins = markers.where(F.col("event") == LOGIN).select("event_id", "character", "ts", "seq")
+    numbered = ordinal_within(logins, "character", [F.col("ts"), F.col("seq")], F.to_date("ts"), "number")
+    later = numbered.select("character", (F.col("number") - 1).alias("number"), F.col("ts").alias("next_login"))
+    return numbered.join(later, ["character", "number"], "left").select(F.col("event_id").alias("session_id"), "next_login")
+
+
 def player_return_curve(markers: DataFrame, sessions: DataFrame, log_end: dt.datetime | None) -> DataFrame:
     """How many players are still away so many days after a session.
 
     ``markers`` are the log's logins and logouts.  A session whose player hasn't logged
     in again by ``log_end`` counts as one at risk up to then, not as one who stayed away.
     """
-    logins = markers.where(F.col("event") == LOGIN).select("event_id", "character", "ts", "seq")
-    numbered = ordinal_within(logins, "character", [F.col("ts"), F.col("seq")], F.to_date("ts"), "number")
-    later = numbered.select("character", (F.col("number") - 1).alias("number"), F.col("ts").alias("next_login"))
-    known = numbered.join(later, ["character", "number"], "left").select(F.col("event_id").alias("session_id"), "next_login")
     end = F.coalesce("next_login", F.lit(log_end).cast("timestamp_ntz"))
-    away = sessions.join(known, "session_id").select(
+    away = sessions.join(next_logins(markers), "session_id").select(
         F.floor((epoch_micros(end) - epoch_micros("session_end")) / DAY_MICROS).alias("day"),
         F.col("next_login").isNotNull().alias("back"),
     )
