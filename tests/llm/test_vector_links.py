@@ -19,7 +19,10 @@ def test_links_by_brute_force(spark):
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
     assert (found["n_links"].to_numpy() <= links).all()
     assert found["n_links"].sum() >= 0.97 * links.sum()
-    assert (found["component_id"] <= found.index).all()
+    reached = units @ units.T >= 0.95
+    for _ in range(10):
+        reached = (reached.astype(int) @ reached) > 0
+    assert (found["component_id"].to_numpy() == reached.argmax(axis=1)).mean() >= 0.97
 
 
 def test_unusable_vectors_link_with_nothing(spark):
