@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps, with the columns of the documents table; the last one returns the packed
 training sequences.
+
+Rows may hold nulls in any column but the id; columns other than those of the
+documents table are left out.  Rows that repeat a document are kept as often as they
+come.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
