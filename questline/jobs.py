@@ -20,7 +20,7 @@ from questline.config import DEFAULT
 from questline.operators import dimensions as dims
 from questline.operators import event_audits as audits
 from questline.operators import events as ev
-from questline.operators import forecast, habits, patterns, presence, progress, reconciliation
+from questline.operators import forecast, habits, patterns, presence, progress, reconciliation, zone_ranks
 from questline.operators import records as rec
 from questline.operators import sessions as ss
 from questline.plans import export, history, incremental, refresh_run, reports, retention, versions, warehouse
@@ -326,6 +326,11 @@ def zone_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.zone_transition_counts(sess)
 
 
+def zone_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each zone is to the ways players take through the world."""
+    return zone_ranks.zone_importance(zone_transition_counts(spark, tables_dir))
+
+
 def top_looted_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["event_id", "character", "event", "message"]
     src = tables.read_events(spark, tables_dir).filter(F.col("event") == ev.LOOT)
