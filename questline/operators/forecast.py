@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from questline.functions.time import epoch_seconds
 from questline.operators.numbering import ordinal_within
 from questline.operators.presence import next_logins
+from questline.plans.storage import new_run_id, output_root
 
 RECENT_DAYS = 28
 PULL = 10.0
@@ -66,7 +67,9 @@ def train_forecast(habits: DataFrame, cutoff: dt.datetime) -> tuple[PipelineMode
     """A logistic model of ``returned``, and the share that returned.
 
     It learns from the sessions whose week was over at ``cutoff``.  Without any, there
-    is no model, and the share is one half.
+    is no model, and the share is one half.  The model is saved below the output root and
+    read back: one fresh from training refers to its session, which can't be sent to tasks
+    once any write in it has been observed.
     """
     known = habits.where(F.col("session_end") < F.lit(cutoff).cast("timestamp_ntz") - week())
     sessions, share = known.agg(F.count("*"), F.avg(F.col("returned").cast("double"))).first()
@@ -75,7 +78,9 @@ def train_forecast(habits: DataFrame, cutoff: dt.datetime) -> tuple[PipelineMode
     # The same pull towards the share whatever the number of sessions: it counts less the more there are.
     regression = LogisticRegression(labelCol="label", regParam=PULL / sessions)
     steps = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
-    return steps.fit(known.withColumn("label", F.col("returned").cast("double"))), share
+    path = f"{output_root(habits.sparkSession)}/saved/{new_run_id()}"
+    steps.fit(known.withColumn("label", F.col("returned").cast("double"))).save(path)
+    return PipelineModel.load(path), share
 
 
 def forecast_returns(habits: DataFrame, model: PipelineModel | None) -> DataFrame:

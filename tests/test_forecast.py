@@ -7,6 +7,8 @@ import math
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from questline import jobs
 from questline.operators import events as ev
@@ -66,6 +68,17 @@ def test_nothing_to_learn_from(spark):
     assert share == 0 and forecast.forecast_returns(habits, model).first()["return_probability"] == 0
 
 
+def test_forecasts_work_after_an_observed_write(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    hour = dt.timedelta(hours=1)
+    habits = habits_of(spark, [("Ann", 0 * hour, hour), ("Bob", 0 * hour, hour), ("Bob", 2 * hour, 3 * hour)])
+    model, share = forecast.train_forecast(habits, START + 3 * WEEK)
+    chances = [r["return_probability"] for r in forecast.forecast_returns(habits, model).collect()]
+    assert share == pytest.approx(1 / 3) and len(chances) == 3 and all(0 < chance < 1 for chance in chances)
+
+
 def test_forecasts_beat_a_constant_and_the_model_is_kept(spark, data_root, scratch):
     before = spark.conf.get("spark.questline.output.dir", None)
     spark.conf.set("spark.questline.output.dir", scratch)
