@@ -6,8 +6,9 @@ the longest context kept.  It has two parts:
 * The trunk has contexts of up to four characters, across words too.  A context is
   kept if it makes up at least a fixed share of the training text and its
   next-character distribution diverges from that of the context one character
-  shorter; each distribution is smoothed with the shorter one's.  The share bounds
-  the trunk's size, so every task holds it.
+  shorter, or if a longer kept context ends in it, so that each has its whole path
+  from the root.  Each distribution is smoothed with the shorter one's.  The share
+  bounds the trunk's size, so every task holds it.
 * The branches are contexts that reach back to the start of the word, of any
   length.  Every training word has one.  Along a branch the probabilities multiply
   to the word's frequency, so a branch is stored as the word's count, in a table
@@ -173,21 +174,22 @@ def grow_tree(grams: DataFrame, least_share: float, least_divergence: float, smo
     # At most 1 / least_share contexts of each length pass.
     table = suffixes.where(total >= max(1, least_share * everything)).toPandas()
     root = table.loc[table["length"] == 0, names].to_numpy(float).sum(axis=0)
-    shorter = {0: (root + 1) / (root.sum() + SYMBOLS)}
-    rows, contexts = [shorter[0]], []
+    levels = [{0: (root + 1) / (root.sum() + SYMBOLS)}]
+    kept: list[set[int]] = [{0}, *(set() for _ in range(DEPTH))]
     for length in range(1, DEPTH + 1):
         level = table[table["length"] == length].sort_values("context")
-        kept, current = [], {}
+        current = {}
         for context, counts in zip(level["context"].tolist(), level[names].to_numpy(float)):
-            parent = shorter[context % SYMBOLS ** (length - 1)]
-            size = counts.sum()
-            own = (counts + smoothing * parent) / (size + smoothing)
+            parent = levels[-1][context % SYMBOLS ** (length - 1)]
+            own = (counts + smoothing * parent) / (counts.sum() + smoothing)
             current[context] = own
             if (own * np.log(own / parent)).sum() >= least_divergence:
-                kept.append(context)
-                rows.append(own)
-        contexts.append(np.array(kept, np.int64))
-        shorter = current
+                # The path from the root to a kept context belongs to the tree, too.
+                for part in range(length, 0, -1):
+                    kept[part].add(context % SYMBOLS**part)
+        levels.append(current)
+    rows = [level[context] for level, nodes in zip(levels, kept) for context in sorted(nodes)]
+    contexts = [np.array(sorted(nodes), np.int64) for nodes in kept[1:]]
     return SuffixTree(contexts, np.log10(np.array(rows)).astype(np.float32))
 
 
